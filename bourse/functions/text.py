@@ -49,10 +49,24 @@ def null_if_na(value: Column, tokens=None) -> Column:
     return F.when(~value.isin(tokens), value)
 
 
+def decimal_or_null(value: Column) -> Column:
+    """Double from decimal text, or null; may be infinite when the exponent overflows."""
+    return F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
+
+
+def finite_or_null(number: Column) -> Column:
+    """The number when finite, else null."""
+    return F.when(F.abs(number) < _INFINITY, number)
+
+
 def parse_decimal(value: Column) -> Column:
-    """Finite double from decimal text, or null."""
-    parsed = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
-    return F.when((parsed < _INFINITY) & (parsed > -_INFINITY), parsed)
+    """Finite double from decimal text, or null.
+
+    For many fields in one job, project ``decimal_or_null`` first and apply
+    ``finite_or_null`` in a later projection: the cast then runs once per
+    field instead of once per mention.
+    """
+    return finite_or_null(decimal_or_null(value))
 
 
 def parse_truncated_long(value: Column) -> Column:

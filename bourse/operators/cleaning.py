@@ -20,34 +20,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse import schemas
-from bourse.functions.text import null_if_na, parse_decimal, parse_loose_date, parse_truncated_long
+from bourse.functions.rows import keep_rows
+from bourse.functions.text import (
+    decimal_or_null,
+    finite_or_null,
+    null_if_na,
+    parse_decimal,
+    parse_loose_date,
+    parse_truncated_long,
+)
 from bourse.operators.joins import join_measured, materialize_side
 
+NUMBER_FIELDS = ["open", "close", "adj_close", "low", "high"]
 NON_NEGATIVE = ["open", "close", "low", "high"]
 
 
 def typed_price_columns() -> list[Column]:
     """The raw price fields parsed to their types; unparseable fields become null."""
     cols = [F.col("ticker")]
-    for c in ["open", "close", "adj_close", "low", "high"]:
+    for c in NUMBER_FIELDS:
         cols.append(parse_decimal(F.col(c)).alias(c))
     cols.append(parse_truncated_long(F.col("volume")).alias("volume"))
     cols.append(parse_loose_date(F.col("date")).alias("date"))
     return cols
 
 
+def parse_price_fields(prices: DataFrame) -> DataFrame:
+    """The raw price columns plus every field parsed once, as ``_n_*`` columns.
+
+    Later projections test and pick these columns instead of parsing again.
+    """
+    parsed = [decimal_or_null(F.col(c)).alias(f"_n_{c}") for c in NUMBER_FIELDS + ["volume"]]
+    parsed.append(parse_truncated_long(F.col("volume")).alias("_n_volume_long"))
+    parsed.append(parse_loose_date(F.col("date")).alias("_n_date"))
+    return prices.select(*[F.col(c) for c in prices.columns], *parsed)
+
+
 def price_row_is_valid() -> Column:
-    """Never-null predicate over the raw text columns of a price row."""
-    conditions = [F.col(c).isNotNull() for c in schemas.PRICE_COLUMNS]
-    conditions.append(parse_decimal(F.col("adj_close")).isNotNull())
-    conditions += [parse_decimal(F.col(c)) >= 0 for c in NON_NEGATIVE]
-    volume = parse_decimal(F.col("volume"))
-    conditions.append(volume >= 0)
-    conditions.append(parse_truncated_long(F.col("volume")).isNotNull())
-    conditions.append(parse_loose_date(F.col("date")).isNotNull())
+    """Never-null validity of a price row, over the columns of ``parse_price_fields``."""
+    conditions = [F.col("ticker").isNotNull(), finite_or_null(F.col("_n_adj_close")).isNotNull()]
+    for c in NON_NEGATIVE + ["volume"]:
+        n = F.col(f"_n_{c}")
+        conditions.append((n >= 0) & (n < float("inf")))
+    conditions.append(F.col("_n_volume_long").isNotNull())
+    conditions.append(F.col("_n_date").isNotNull())
     return F.coalesce(reduce(lambda a, b: a & b, conditions), F.lit(False))
 
 
+def typed_price_row() -> Column:
+    """The typed price row as a struct, over the columns of ``parse_price_fields``."""
+    return F.struct(
+        F.col("ticker"),
+        *[F.col(f"_n_{c}").alias(c) for c in NUMBER_FIELDS],
+        F.col("_n_volume_long").alias("volume"),
+        F.col("_n_date").alias("date"),
+    )
+
+
 def company_row_is_valid() -> Column:
     return (
         F.col("ticker").isNotNull() & F.col("exchange").isNotNull() & F.col("name").isNotNull()
@@ -71,8 +100,11 @@ def drop_negative_prices(prices: DataFrame) -> DataFrame:
 
 
 def clean_prices(prices: DataFrame) -> DataFrame:
-    """Valid raw price rows, typed: prices double, volume bigint, date a date."""
-    return prices.where(price_row_is_valid()).select(*typed_price_columns())
+    """Valid raw price rows, typed: prices double, volume bigint, date a date.
+
+    Parsing and validity are one projection, so each field is parsed once.
+    """
+    return keep_rows(parse_price_fields(prices), typed_price_row(), price_row_is_valid())
 
 
 def rejected_price_rows(raw_text: DataFrame, tokens=None) -> DataFrame:
@@ -83,12 +115,8 @@ def rejected_price_rows(raw_text: DataFrame, tokens=None) -> DataFrame:
     with ``clean_prices`` the rows account for every input row once.
     """
     nulled = [null_if_na(F.col(c), tokens).alias(c) for c in schemas.PRICE_COLUMNS]
-    valid = price_row_is_valid()
-    return (
-        raw_text.select(*[F.col(c).alias(f"_raw_{c}") for c in schemas.PRICE_COLUMNS], *nulled)
-        .where(~valid)
-        .select(*[F.col(f"_raw_{c}").alias(c) for c in schemas.PRICE_COLUMNS])
-    )
+    both = parse_price_fields(raw_text.select(F.struct(*schemas.PRICE_COLUMNS).alias("_raw"), *nulled))
+    return keep_rows(both, F.col("_raw"), ~price_row_is_valid())
 
 
 def drop_incomplete_companies(companies: DataFrame) -> DataFrame:
@@ -108,12 +136,13 @@ def cleaning_audit(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """
 
     def audit(df: DataFrame, name: str, valid: Column) -> DataFrame:
-        return df.agg(
-            F.count_if(~valid).alias("removed"),
-            F.count(F.lit(1)).alias("total"),
-        ).select(F.lit(name).alias("dataset"), "removed", "total")
+        return (
+            df.select(valid.alias("_valid"))
+            .agg(F.count_if(~F.col("_valid")).alias("removed"), F.count(F.lit(1)).alias("total"))
+            .select(F.lit(name).alias("dataset"), "removed", "total")
+        )
 
-    return audit(prices, "price_rows", price_row_is_valid()).unionByName(
+    return audit(parse_price_fields(prices), "price_rows", price_row_is_valid()).unionByName(
         audit(companies, "listings", company_row_is_valid())
     )
 

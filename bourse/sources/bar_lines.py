@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schemas
-from bourse.functions.text import parse_decimal, parse_integer, parse_iso_date
+from bourse.functions.rows import keep_rows
+from bourse.functions.text import decimal_or_null, finite_or_null, parse_decimal, parse_integer, parse_iso_date
 from bourse.session import fresh_folder
 
 _CORRUPT = "_corrupt_record"
@@ -42,23 +43,28 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.select(parsed).select("_f.*")
 
 
-def type_fields(fields: DataFrame) -> DataFrame:
+def typed_columns(field=F.col) -> list:
     """Typed bar columns from text fields; a field that fails its type is null.
 
     Prices are decimals, volume an integer, date ``yyyy-MM-dd``; text columns
-    pass as they are.
+    pass as they are. ``field`` maps a column name to its text column.
     """
     cols = []
     for c in schemas.BAR_COLUMNS:
         if c in PRICE_FIELDS:
-            cols.append(parse_decimal(F.col(c)).alias(c))
+            cols.append(parse_decimal(field(c)).alias(c))
         elif c == "volume":
-            cols.append(parse_integer(F.col(c)).alias(c))
+            cols.append(parse_integer(field(c)).alias(c))
         elif c == "date":
-            cols.append(parse_iso_date(F.col(c)).alias(c))
+            cols.append(parse_iso_date(field(c)).alias(c))
         else:
-            cols.append(F.col(c))
-    return fields.select(*cols)
+            cols.append(field(c).alias(c))
+    return cols
+
+
+def type_fields(fields: DataFrame) -> DataFrame:
+    """Typed bar columns from a DataFrame of text fields."""
+    return fields.select(*typed_columns())
 
 
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
@@ -66,9 +72,16 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     return type_fields(split_fields(lines))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    # One CSV parse per line, kept as a struct that later projections read.
+    return lines.select(F.from_csv(F.col("line"), _FIELDS_DDL, _CSV_OPTIONS).alias("_f"))
+
+
 def drop_malformed_bar_lines(lines: DataFrame) -> DataFrame:
     """Lines with exactly twelve fields, as twelve text columns."""
-    return split_fields(lines).where(F.col(_CORRUPT).isNull()).select(*schemas.BAR_COLUMNS)
+    parsed = _parsed(lines)
+    row = F.struct(*[F.col("_f")[c].alias(c) for c in schemas.BAR_COLUMNS])
+    return keep_rows(parsed, row, F.col("_f")[_CORRUPT].isNull())
 
 
 def well_typed_bars(lines: DataFrame) -> DataFrame:
@@ -76,11 +89,25 @@ def well_typed_bars(lines: DataFrame) -> DataFrame:
 
     Lines with a missing or unparseable price, volume or date are skipped,
     so a stray header line is skipped too. Empty sector or industry is null.
+    Each line is split once and each field parsed once; the checks run on
+    the parsed columns.
     """
-    fields = split_fields(lines).where(F.col(_CORRUPT).isNull())
-    typed = type_fields(fields)
-    required = PRICE_FIELDS + ["volume", "date"]
-    return typed.na.drop("any", subset=required)
+    f = F.col("_f")
+    parsed = _parsed(lines).select(
+        f[_CORRUPT].alias("_bad"),
+        *[decimal_or_null(f[c]).alias(c) if c in PRICE_FIELDS else f[c].alias(c) for c in schemas.BAR_COLUMNS[:6]],
+        parse_integer(f["volume"]).alias("volume"),
+        parse_iso_date(f["date"]).alias("date"),
+        *[f[c].alias(c) for c in schemas.BAR_COLUMNS[8:]],
+    )
+    row = F.struct(
+        *[finite_or_null(F.col(c)).alias(c) if c in PRICE_FIELDS else F.col(c) for c in schemas.BAR_COLUMNS]
+    )
+    keep = F.col("_bad").isNull()
+    for c in PRICE_FIELDS:
+        keep = keep & (F.abs(F.col(c)) < float("inf"))
+    keep = keep & F.col("volume").isNotNull() & F.col("date").isNotNull()
+    return keep_rows(parsed, row, keep)
 
 
 def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:

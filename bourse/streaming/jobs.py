@@ -140,9 +140,12 @@ def start_incremental_merge(
         nulled = null_na_tokens(batch.select(*schemas.PRICE_COLUMNS))
         bars = cleaning.clean_prices(nulled).join(side, "ticker", "inner").select(*schemas.BAR_COLUMNS)
         replace_partitions(bars.withColumn("batch_id", F.lit(epoch_id)), bars_path, "batch_id")
-        audit = nulled.agg(
-            F.count_if(~cleaning.price_row_is_valid()).alias("removed"), F.count(F.lit(1)).alias("total")
-        ).withColumn("batch_id", F.lit(epoch_id))
+        audit = (
+            cleaning.parse_price_fields(nulled)
+            .select(cleaning.price_row_is_valid().alias("_valid"))
+            .agg(F.count_if(~F.col("_valid")).alias("removed"), F.count(F.lit(1)).alias("total"))
+            .withColumn("batch_id", F.lit(epoch_id))
+        )
         replace_partitions(audit, audit_path, "batch_id")
 
     writer = (
