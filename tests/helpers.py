@@ -53,3 +53,8 @@ def assert_same_rows(actual, expected, limit=5):
     raise AssertionError(
         f"{len(a)} rows vs {len(e)} expected\nmissing: {missing}\nunexpected: {extra}"
     )
+
+
+def rows_of(expected):
+    """Expected rows in the same normal form and order as ``spark_rows``."""
+    return sorted((normalize(tuple(r)) for r in expected), key=sort_key)
