@@ -67,16 +67,16 @@ def industry_annual_trend_all_ties(bars: DataFrame) -> DataFrame:
     One row per group and (gainer, most traded) pair. A group whose changes
     are all null keeps its most traded stocks with a null gainer.
 
-    Group totals and maxima are window aggregates over the ticker-years of
-    a group, so gainers and most traded stocks come out of the same
-    partitioning and pair up without another shuffle. The group key is a
-    struct so that null sectors and industries match each other.
+    A window over each group's ticker-years gives the group totals and
+    maxima; an aggregate on the same partitioning then collects only the
+    tickers that equal a maximum, so the pairs come out without a join or a
+    further shuffle. The group key is a struct so that null sectors and
+    industries form their own group.
     """
     years = ticker_years(bars).withColumn("_group", F.struct(*INDUSTRY_KEY))
     w = Window.partitionBy("_group")
     scored = years.select(
         "_group",
-        *INDUSTRY_KEY,
         "ticker",
         "pct_change",
         "total_volume",
@@ -85,25 +85,30 @@ def industry_annual_trend_all_ties(bars: DataFrame) -> DataFrame:
         F.max("pct_change").over(w).alias("_max_pct"),
         F.max("total_volume").over(w).alias("_max_volume"),
     )
-    traded = scored.where(F.col("total_volume") == F.col("_max_volume")).select(
-        "_group",
-        *INDUSTRY_KEY,
-        pct_change(F.col("_sum_first"), F.col("_sum_last")).alias("industry_pct_change"),
-        F.col("ticker").alias("most_traded"),
-        F.col("total_volume").alias("most_traded_volume"),
-    )
-    gainers = scored.where(F.col("pct_change") == F.col("_max_pct")).select(
-        "_group",
-        F.col("ticker").alias("top_gainer"),
-        (F.col("pct_change") + F.lit(0.0)).alias("top_gain_pct"),
+    gainer = F.when(F.col("pct_change") == F.col("_max_pct"), F.struct("ticker", "pct_change"))
+    traded = F.when(F.col("total_volume") == F.col("_max_volume"), F.struct("ticker", "total_volume"))
+    grouped = scored.groupBy("_group").agg(
+        F.max("_sum_first").alias("_sum_first"),
+        F.max("_sum_last").alias("_sum_last"),
+        F.collect_list(gainer).alias("_gainers"),
+        F.collect_list(traded).alias("_traded"),
     )
-    return traded.join(gainers, "_group", "left").select(
-        *INDUSTRY_KEY,
-        "industry_pct_change",
-        "top_gainer",
-        "top_gain_pct",
-        "most_traded",
-        "most_traded_volume",
+    return (
+        grouped.select(
+            "_group",
+            pct_change(F.col("_sum_first"), F.col("_sum_last")).alias("industry_pct_change"),
+            F.explode_outer("_gainers").alias("_g"),
+            "_traded",
+        )
+        .select("*", F.explode("_traded").alias("_t"))
+        .select(
+            *[F.col(f"_group.{c}").alias(c) for c in INDUSTRY_KEY],
+            "industry_pct_change",
+            F.col("_g.ticker").alias("top_gainer"),
+            (F.col("_g.pct_change") + F.lit(0.0)).alias("top_gain_pct"),
+            F.col("_t.ticker").alias("most_traded"),
+            F.col("_t.total_volume").alias("most_traded_volume"),
+        )
     )
 
 
