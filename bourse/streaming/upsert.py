@@ -4,9 +4,12 @@ A streaming aggregation in update mode emits, per micro-batch, the full
 current value of every group that changed. ``upsert_partitions`` merges
 those rows into a table partitioned by a coarse column (the year): it reads
 only the touched partitions, drops the rows being replaced, adds the new
-ones, stages the result in a fresh folder and then swaps the touched
-partitions with a dynamic partition overwrite. Replaying a micro-batch after
-a failure writes the same partitions again, so the table stays exact.
+ones, materializes the result with a reliable checkpoint (so the write does
+not read the partitions it replaces) and then swaps the touched partitions
+with a dynamic partition overwrite. Replaying a micro-batch after a failure
+writes the same partitions again, so the table stays exact. Checkpoint files
+are removed by Spark once unused when
+``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.session import fresh_folder
+from bourse.session import reliable_checkpoint
 
 
 def read_if_exists(spark, path: str, schema=None):
@@ -50,9 +53,19 @@ def upsert_partitions(updates: DataFrame, path: str, key, partition_col: str) ->
     """
     spark = updates.sparkSession
     key = list(key)
-    values = touched_values(updates, partition_col)
-    if not values:
-        return []
+    # The micro-batch is read several times below; keep it instead of
+    # recomputing the stateful plan each time. It holds one row per changed group.
+    updates = updates.persist()
+    try:
+        values = touched_values(updates, partition_col)
+        if values:
+            _merge_into(spark, updates, path, key, partition_col, values)
+        return values
+    finally:
+        updates.unpersist()
+
+
+def _merge_into(spark, updates: DataFrame, path: str, key: list, partition_col: str, values: list) -> None:
     existing = read_if_exists(spark, path)
     merged = updates
     if existing is not None:
@@ -64,7 +77,4 @@ def upsert_partitions(updates: DataFrame, path: str, key, partition_col: str) ->
             .drop("_k")
             .unionByName(updates)
         )
-    staging = fresh_folder(spark, "upsert-staging")
-    merged.write.partitionBy(partition_col).parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, partition_col)
-    return values
+    replace_partitions(reliable_checkpoint(merged), path, partition_col)
