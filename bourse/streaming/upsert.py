@@ -53,16 +53,13 @@ def upsert_partitions(updates: DataFrame, path: str, key, partition_col: str) ->
     """
     spark = updates.sparkSession
     key = list(key)
-    # The micro-batch is read several times below; keep it instead of
-    # recomputing the stateful plan each time. It holds one row per changed group.
-    updates = updates.persist()
-    try:
-        values = touched_values(updates, partition_col)
-        if values:
-            _merge_into(spark, updates, path, key, partition_col, values)
-        return values
-    finally:
-        updates.unpersist()
+    # The micro-batch is read several times below. Materializing it once (one
+    # row per changed group) runs the stateful plan once and cuts its lineage.
+    updates = reliable_checkpoint(updates)
+    values = touched_values(updates, partition_col)
+    if values:
+        _merge_into(spark, updates, path, key, partition_col, values)
+    return values
 
 
 def _merge_into(spark, updates: DataFrame, path: str, key: list, partition_col: str, values: list) -> None:
