@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bourse import schemas
@@ -99,12 +99,22 @@ def drop_negative_prices(prices: DataFrame) -> DataFrame:
     return prices.where(cond)
 
 
-def clean_prices(prices: DataFrame) -> DataFrame:
+def clean_prices(prices: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Valid raw price rows, typed: prices double, volume bigint, date a date.
 
     Parsing and validity are one projection, so each field is parsed once.
+    With an ``observation``, the rows read (``total``) and removed
+    (``removed``) are counted during the same scan, so an audit needs no
+    second pass over the input.
     """
-    return keep_rows(parse_price_fields(prices), typed_price_row(), price_row_is_valid())
+    parsed = parse_price_fields(prices)
+    if observation is not None:
+        parsed = parsed.observe(
+            observation,
+            F.count_if(~price_row_is_valid()).alias("removed"),
+            F.count(F.lit(1)).alias("total"),
+        )
+    return keep_rows(parsed, typed_price_row(), price_row_is_valid())
 
 
 def rejected_price_rows(raw_text: DataFrame, tokens=None) -> DataFrame:
@@ -164,13 +174,23 @@ def merge_companies(clean: DataFrame, companies: DataFrame) -> DataFrame:
     return join_measured(clean, clean_listings(companies), "ticker", "inner").select(*schemas.BAR_COLUMNS)
 
 
-def clean_and_merge(prices: DataFrame, companies: DataFrame) -> DataFrame:
+def clean_and_merge(prices: DataFrame, companies: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Typed daily bars from the raw (NA-nulled) price and company rows.
 
     Filters and parsing run inside the scan stage; the company side is
     measured and broadcast when small, so the prices are not shuffled.
+    ``observation`` collects the price audit counts during the same scan.
     """
-    return merge_companies(clean_prices(prices), companies)
+    return merge_companies(clean_prices(prices, observation), companies)
+
+
+def listings_audit(companies: DataFrame) -> DataFrame:
+    """Removed and total company rows, as the ``listings`` row of the audit."""
+    return (
+        companies.select(company_row_is_valid().alias("_valid"))
+        .agg(F.count_if(~F.col("_valid")).alias("removed"), F.count(F.lit(1)).alias("total"))
+        .select(F.lit("listings").alias("dataset"), "removed", "total")
+    )
 
 
 def unlisted_price_tickers(clean: DataFrame, companies: DataFrame) -> DataFrame:

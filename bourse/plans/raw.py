@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from bourse import schemas
 from bourse.operators import cleaning, industry, trends, yearly
@@ -85,14 +85,21 @@ def run_clean_and_merge(
     The inputs are CSV files with a header or parquet tables of text
     columns. The bars are written as a parquet table under ``out_dir`` and
     read back, so reports that follow read compact typed columns and do not
-    repeat the cleaning. The audit counts are logged as well.
+    repeat the cleaning. The price counts of the audit are observed while
+    the bars are written, so the raw prices are scanned once; the audit is
+    written next to the bars and logged.
     """
     prices = tables.read_raw_prices(spark, prices_path)
     companies = tables.read_raw_listings(spark, listings_path)
     bars_path = f"{out_dir.rstrip('/')}/daily_bars"
     audit_path = f"{out_dir.rstrip('/')}/cleaning_audit"
-    cleaning.clean_and_merge(prices, companies).write.mode(mode).parquet(bars_path)
-    cleaning.cleaning_audit(prices, companies).coalesce(1).write.mode(mode).parquet(audit_path)
+    observed = Observation("price_rows")
+    cleaning.clean_and_merge(prices, companies, observed).write.mode(mode).parquet(bars_path)
+    counts = observed.get
+    price_audit = spark.createDataFrame(
+        [("price_rows", int(counts["removed"]), int(counts["total"]))], "dataset string, removed bigint, total bigint"
+    )
+    price_audit.unionByName(cleaning.listings_audit(companies)).coalesce(1).write.mode(mode).parquet(audit_path)
     audit = spark.read.parquet(audit_path)
     for row in audit.collect():
         log.info("cleaning removed %s of %s rows from %s", row["removed"], row["total"], row["dataset"])

@@ -101,3 +101,18 @@ def test_step_operators_compose_to_clean_prices(spark):
     _, prices, _ = raw(spark)
     steps = cleaning.drop_negative_prices(cleaning.coerce_price_types(cleaning.drop_incomplete_prices(prices)))
     assert spark_rows(steps) == spark_rows(cleaning.clean_prices(prices))
+
+
+def test_written_audit_equals_separate_audit(spark, data_dir, scratch_dir):
+    from bourse.plans import raw as raw_jobs
+    from bourse.sources import tables
+
+    result = raw_jobs.run_clean_and_merge(
+        spark, tables.raw_prices_path(data_dir), tables.raw_listings_path(data_dir), f"{scratch_dir}/out"
+    )
+    expected = cleaning.cleaning_audit(
+        tables.read_raw_prices(spark, tables.raw_prices_path(data_dir)),
+        tables.read_raw_listings(spark, tables.raw_listings_path(data_dir)),
+    )
+    assert spark_rows(result.audit) == spark_rows(expected)
+    assert result.bars.count() == spark.read.parquet(result.bars_path).count()
