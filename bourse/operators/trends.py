@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.numeric import whole_trend
 from bourse.operators.yearly import annual_trend
+from bourse.session import reliable_checkpoint
 
 COMPANY = ["ticker", "name"]
 
@@ -125,8 +126,12 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
     ``(start, end, trends)``; counting companies per key is one aggregation.
     A key is not maximal when a key one year longer has the same count,
     which is an equi-join from each longer key to its two shorter parents.
+
+    The per-company spans (a few rows per company) are checkpointed to the
+    shared folder, since three branches read them: the bars are aggregated
+    once, and the branches start from the small checkpoint.
     """
-    segments = trend_segments(yearly_trends(bars, since))
+    segments = reliable_checkpoint(trend_segments(yearly_trends(bars, since)))
     n = F.size("trends")
     spans = (
         segments.where(n >= min_years)
