@@ -46,12 +46,34 @@ def group_leaders(years: DataFrame, key, change_name: str) -> DataFrame:
     return years.groupBy(*key).agg(*_leader_aggregates()).select(*key, *_leader_columns(change_name))
 
 
-def industry_annual_trend(bars: DataFrame) -> DataFrame:
+def industry_change(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
+    """Per ``key``: percent change from the summed first to the summed last closes."""
+    return years.groupBy(*key).agg(
+        pct_change(F.sum("first_close"), F.sum("last_close")).alias("industry_pct_change")
+    )
+
+
+def industry_top_gainer(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
+    """Per ``key``: the ticker with the greatest non-null change, smallest ticker on a tie."""
+    return years.groupBy(*key).agg(_leader_aggregates()[2]).select(*key, *_leader_columns("_c")[1:3])
+
+
+def industry_most_traded(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
+    """Per ``key``: the ticker with the greatest total volume, smallest ticker on a tie."""
+    return years.groupBy(*key).agg(_leader_aggregates()[3]).select(*key, *_leader_columns("_c")[3:5])
+
+
+def industry_annual_trend(bars: DataFrame, ties: str = "first") -> DataFrame:
     """One row per (sector, industry, year) with change, top gainer and most traded.
 
     Two shuffles, both of partial aggregates: bars to ticker-years, then
-    ticker-years to industries.
+    ticker-years to industries. ``ties="all"`` keeps every tied leader
+    (see ``industry_annual_trend_all_ties``).
     """
+    if ties == "all":
+        return industry_annual_trend_all_ties(bars)
+    if ties != "first":
+        raise ValueError("ties must be 'first' or 'all'")
     return group_leaders(ticker_years(bars), INDUSTRY_KEY, "industry_pct_change")
 
 
@@ -112,6 +134,27 @@ def industry_annual_trend_all_ties(bars: DataFrame) -> DataFrame:
     )
 
 
+def join_industry_leaders(change: DataFrame, gainers: DataFrame, traded: DataFrame) -> DataFrame:
+    """Join per-industry change with its gainers and most traded stocks.
+
+    ``gainers`` and ``traded`` may hold several rows per industry-year (ties),
+    which multiply into one row per pair. Keys are matched as one struct so
+    null sectors and industries match each other.
+    """
+
+    def keyed(df):
+        return df.withColumn("_k", F.struct(*INDUSTRY_KEY)).drop(*INDUSTRY_KEY)
+
+    g = keyed(gainers.select(*INDUSTRY_KEY, F.col("ticker").alias("top_gainer"), F.col("pct_change").alias("top_gain_pct")))
+    t = keyed(traded.select(*INDUSTRY_KEY, F.col("ticker").alias("most_traded"), F.col("total_volume").alias("most_traded_volume")))
+    c = change.withColumn("_k", F.struct(*INDUSTRY_KEY))
+    return (
+        c.join(g, "_k", "left")
+        .join(t, "_k", "left")
+        .select(*INDUSTRY_KEY, "industry_pct_change", "top_gainer", "top_gain_pct", "most_traded", "most_traded_volume")
+    )
+
+
 def industry_leaders_with_ties(years: DataFrame, metric: str) -> DataFrame:
     """Every ticker-year whose ``metric`` equals the maximum of its industry-year.
 

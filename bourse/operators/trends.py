@@ -29,11 +29,12 @@ def yearly_trends(bars: DataFrame, since: int | None = None) -> DataFrame:
     """
     if since is not None:
         bars = bars.where(F.col("date") >= F.lit(datetime.date(since, 1, 1)))
-    return (
-        annual_trend(bars)
-        .select(*COMPANY, "year", "pct_change")
-        .withColumn("trend", whole_trend(F.col("pct_change")))
-    )
+    return with_trend(annual_trend(bars).select(*COMPANY, "year", "pct_change"))
+
+
+def with_trend(years: DataFrame, pct: str = "pct_change") -> DataFrame:
+    """Add ``trend``: the 2-place change rounded again to a whole percent, halves to even."""
+    return years.withColumn("trend", whole_trend(F.col(pct)))
 
 
 def signature_columns(length: int) -> list[str]:

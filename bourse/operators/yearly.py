@@ -5,7 +5,7 @@ first and last close of a group come from the minimum and maximum of
 ``struct(date, close)``: the earliest date wins, and on a repeated date the
 smallest close (for the first) or the largest close (for the last). That is
 exact without de-duplicating and without a window, so each report needs one
-shuffle of partial aggregates instead of a sort of every bar.
+shuffle of partial aggregates instead of shuffling every bar into a window.
 """
 
 from __future__ import annotations
@@ -48,6 +48,58 @@ def year_endpoints(bars: DataFrame, keys=("ticker",)) -> DataFrame:
     )
 
 
+def _per_year(bars: DataFrame, keys, aggregates, columns) -> DataFrame:
+    keys = list(keys)
+    return bars.groupBy(*keys, year_of(F.col("date")).alias("year")).agg(*aggregates).select(*keys, "year", *columns)
+
+
+def year_price_range(bars: DataFrame, keys=("ticker",)) -> DataFrame:
+    """Lowest low and highest high per ``keys`` and year, to 2 places."""
+    return _per_year(
+        bars,
+        keys,
+        [F.min("low").alias("_low"), F.max("high").alias("_high")],
+        [round2(F.col("_low")).alias("min_low"), round2(F.col("_high")).alias("max_high")],
+    )
+
+
+def year_mean_volume(bars: DataFrame, keys=("ticker",)) -> DataFrame:
+    """Mean daily volume per ``keys`` and year, to 2 places; repeated bars count."""
+    return _per_year(bars, keys, [F.avg("volume").alias("_v")], [round2(F.col("_v")).alias("mean_volume")])
+
+
+def year_total_volume(bars: DataFrame, keys=("ticker",)) -> DataFrame:
+    """Total volume per ``keys`` and year."""
+    return _per_year(bars, keys, [F.sum("volume").alias("total_volume")], ["total_volume"])
+
+
+def year_attributes(bars: DataFrame) -> DataFrame:
+    """One name, sector and industry per ticker-year: those of its earliest bar.
+
+    Ties on the earliest date take the smallest (name, sector, industry).
+    """
+    return _per_year(
+        bars,
+        ["ticker"],
+        [F.min(F.struct("date", "name", "sector", "industry")).alias("_a")],
+        [F.col("_a.name").alias("name"), F.col("_a.sector").alias("sector"), F.col("_a.industry").alias("industry")],
+    )
+
+
+def with_pct_change(years: DataFrame, first: str = "first_close", last: str = "last_close") -> DataFrame:
+    """Add ``pct_change`` from a first and a last close column."""
+    return years.withColumn("pct_change", pct_change(F.col(first), F.col(last)))
+
+
+def attach_year_endpoints(bars: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Join each (ticker, year) endpoint row back onto the bars of that year.
+
+    ``endpoints`` has one row per (ticker, year). It is broadcast when it
+    measures small, else shuffle-joined with skew splitting.
+    """
+    return join_measured(with_year(bars), endpoints, ["ticker", "year"], "inner")
+
+
 def annual_trend(bars: DataFrame) -> DataFrame:
     """One row per (ticker, name, year): change, lowest low, highest high, mean volume.
 
@@ -119,9 +171,7 @@ def bars_with_year_endpoints(bars: DataFrame) -> DataFrame:
     would instead send every bar of a hot ticker-year to one task.
     """
     endpoints = year_endpoints(bars, ["ticker"])
-    return join_measured(with_year(bars), endpoints, ["ticker", "year"], "inner").select(
-        *bars.columns, "year", "first_close", "last_close"
-    )
+    return attach_year_endpoints(bars, endpoints).select(*bars.columns, "year", "first_close", "last_close")
 
 
 def year_window() -> Window:
