@@ -107,13 +107,7 @@ def clean_prices(prices: DataFrame, observation: Observation | None = None) -> D
     (``removed``) are counted during the same scan, so an audit needs no
     second pass over the input.
     """
-    parsed = parse_price_fields(prices)
-    if observation is not None:
-        parsed = parsed.observe(
-            observation,
-            F.count_if(~price_row_is_valid()).alias("removed"),
-            F.count(F.lit(1)).alias("total"),
-        )
+    parsed = observe_audit(parse_price_fields(prices), observation, price_row_is_valid())
     return keep_rows(parsed, typed_price_row(), price_row_is_valid())
 
 
@@ -169,19 +163,35 @@ def keep_listed_tickers(clean: DataFrame, companies: DataFrame) -> DataFrame:
     return clean.join(side, "ticker", "left_semi")
 
 
-def merge_companies(clean: DataFrame, companies: DataFrame) -> DataFrame:
+def observe_audit(df: DataFrame, observation: Observation | None, valid: Column) -> DataFrame:
+    """Count rows read (``total``) and invalid (``removed``) while ``df`` is computed."""
+    if observation is None:
+        return df
+    return df.observe(observation, F.count_if(~valid).alias("removed"), F.count(F.lit(1)).alias("total"))
+
+
+def merge_companies(
+    clean: DataFrame, companies: DataFrame, companies_observation: Observation | None = None
+) -> DataFrame:
     """Inner join of clean prices with every valid company row of the same ticker."""
-    return join_measured(clean, clean_listings(companies), "ticker", "inner").select(*schemas.BAR_COLUMNS)
+    listed = clean_listings(observe_audit(companies, companies_observation, company_row_is_valid()))
+    return join_measured(clean, listed, "ticker", "inner").select(*schemas.BAR_COLUMNS)
 
 
-def clean_and_merge(prices: DataFrame, companies: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_and_merge(
+    prices: DataFrame,
+    companies: DataFrame,
+    observation: Observation | None = None,
+    companies_observation: Observation | None = None,
+) -> DataFrame:
     """Typed daily bars from the raw (NA-nulled) price and company rows.
 
     Filters and parsing run inside the scan stage; the company side is
     measured and broadcast when small, so the prices are not shuffled.
-    ``observation`` collects the price audit counts during the same scan.
+    The observations collect the audit counts of prices and companies
+    during the scans the merge does anyway.
     """
-    return merge_companies(clean_prices(prices, observation), companies)
+    return merge_companies(clean_prices(prices, observation), companies, companies_observation)
 
 
 def listings_audit(companies: DataFrame) -> DataFrame:

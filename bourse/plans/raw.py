@@ -85,24 +85,24 @@ def run_clean_and_merge(
     The inputs are CSV files with a header or parquet tables of text
     columns. The bars are written as a parquet table under ``out_dir`` and
     read back, so reports that follow read compact typed columns and do not
-    repeat the cleaning. The price counts of the audit are observed while
-    the bars are written, so the raw prices are scanned once; the audit is
-    written next to the bars and logged.
+    repeat the cleaning. The audit counts are observed during the scans the
+    merge does anyway (prices while the bars are written, companies while
+    they are materialized for the join); the audit is written next to the
+    bars and logged.
     """
     prices = tables.read_raw_prices(spark, prices_path)
     companies = tables.read_raw_listings(spark, listings_path)
     bars_path = f"{out_dir.rstrip('/')}/daily_bars"
     audit_path = f"{out_dir.rstrip('/')}/cleaning_audit"
-    observed = Observation("price_rows")
-    cleaning.clean_and_merge(prices, companies, observed).write.mode(mode).parquet(bars_path)
-    counts = observed.get
-    price_audit = spark.createDataFrame(
-        [("price_rows", int(counts["removed"]), int(counts["total"]))], "dataset string, removed bigint, total bigint"
-    )
-    price_audit.unionByName(cleaning.listings_audit(companies)).coalesce(1).write.mode(mode).parquet(audit_path)
-    audit = spark.read.parquet(audit_path)
-    for row in audit.collect():
-        log.info("cleaning removed %s of %s rows from %s", row["removed"], row["total"], row["dataset"])
+    observed = {"price_rows": Observation("price_rows"), "listings": Observation("listings")}
+    bars = cleaning.clean_and_merge(prices, companies, observed["price_rows"], observed["listings"])
+    bars.write.mode(mode).parquet(bars_path)
+    counts = [(name, int(o.get["removed"]), int(o.get["total"])) for name, o in observed.items()]
+    for name, removed, total in counts:
+        log.info("cleaning removed %s of %s rows from %s", removed, total, name)
+    audit_schema = "dataset string, removed bigint, total bigint"
+    spark.createDataFrame(counts, audit_schema).coalesce(1).write.mode(mode).parquet(audit_path)
+    audit = spark.read.schema(audit_schema).parquet(audit_path)
     return MergeResult(spark.read.parquet(bars_path), audit, bars_path, audit_path)
 
 
