@@ -91,3 +91,19 @@ def test_bar_lines_parse_once(spark, small_dir):
     lines = bar_lines.read_lines(spark, f"{small_dir}/bar_lines.parquet")
     text = plan_text(bar_lines.well_typed_bars(lines))
     assert text.count("from_csv(") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [reports.annual_trend, reports.ticker_years, reports.industry_annual_trend, reports.duplicate_bar_days],
+    ids=["annual_trend", "ticker_years", "industry_annual_trend", "duplicate_bar_days"],
+)
+def test_bars_are_aggregated_before_every_shuffle(spark, small_dir, job):
+    # A ticker holding a large share of all bars must reach the shuffle as
+    # partial aggregates, one row per task and group, not as raw bars.
+    text = plan_text(job(spark, small_dir))
+    lines = text.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "FileScan parquet" in line)
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    lowest = max(exchanges)
+    between = "\n".join(lines[lowest:scan])
+    assert "partial_" in between, text
