@@ -167,6 +167,6 @@ def stage_bars_table(spark: SparkSession, data_dir: str) -> DataFrame:
         return reliable_checkpoint(staged)
 
 
-# Reference SQL (DuckDB dialect): writing bars to CSV or to a catalog table
+# Expected-result SQL (DuckDB dialect): writing bars to CSV or to a catalog table
 # and reading them back gives the input bars unchanged.
 BARS_ROUND_TRIP_SQL = "SELECT " + ", ".join(schemas.BAR_COLUMNS) + " FROM daily_bars"

@@ -136,7 +136,7 @@ def trend_groups_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.consecutive_trend_groups(bars, since=2000, length=3)
 
 
-# Reference SQL (DuckDB dialect) over views ``price_rows`` and ``listings``.
+# Expected-result SQL (DuckDB dialect) over views ``price_rows`` and ``listings``.
 # Dates are checked by rebuilding a zero-padded ISO text and casting it.
 
 NA_TOKENS_SQL = (

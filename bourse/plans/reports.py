@@ -92,7 +92,7 @@ def approx_change_quantiles_by_sector(spark: SparkSession, data_dir: str) -> Dat
     return estimates.approx_change_quantiles_by_sector(read_daily_bars(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return, over
+# Expected-result SQL (DuckDB dialect) stating what the reports above return, over
 # a view named ``daily_bars``. The year's first and last close are found by
 # joining each group's earliest and latest date back to its bars, a different
 # route from the struct ordering the Spark jobs use.

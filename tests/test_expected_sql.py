@@ -38,5 +38,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, job, sql):
     assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(sql, data_dir))
