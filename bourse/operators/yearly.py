@@ -179,7 +179,12 @@ def year_window() -> Window:
 
 
 def with_first_close(bars: DataFrame) -> DataFrame:
-    """Window form: the year's first close on every bar (smallest close on a tied date)."""
+    """Window form: the year's first close on every bar (smallest close on a tied date).
+
+    The window sends every bar of a (ticker, year) to one task; on data where
+    one ticker holds a large share of the bars prefer
+    ``bars_with_year_endpoints``, which aggregates first and joins back.
+    """
     return with_year(bars).withColumn("first_close", F.first("close").over(year_window()))
 
 
@@ -188,7 +193,8 @@ def with_last_close(bars: DataFrame, frame: str = "full") -> DataFrame:
 
     ``frame="full"`` looks at the whole year; ``frame="running"`` uses the
     default running frame and so returns the close of the current row's
-    date, which is rarely what a report wants.
+    date, which is rarely what a report wants. Like ``with_first_close``, it
+    puts a whole (ticker, year) in one task.
     """
     w = year_window()
     if frame == "full":
