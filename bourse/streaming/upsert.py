@@ -62,16 +62,20 @@ def upsert_partitions(updates: DataFrame, path: str, key, partition_col: str) ->
     return values
 
 
+def ensure_table(spark, path: str, schema, partition_col: str) -> None:
+    """Create an empty table at ``path`` unless one is there; an existing table is left alone."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_col).parquet(path)
+
+
 def _merge_into(spark, updates: DataFrame, path: str, key: list, partition_col: str, values: list) -> None:
-    existing = read_if_exists(spark, path)
-    merged = updates
-    if existing is not None:
-        old = existing.where(F.col(partition_col).isin(values)).select(*updates.columns)
-        new_keys = updates.select(F.struct(*key).alias("_k"))
-        merged = (
-            old.withColumn("_k", F.struct(*key))
-            .join(new_keys, "_k", "left_anti")
-            .drop("_k")
-            .unionByName(updates)
-        )
+    ensure_table(spark, path, updates.schema, partition_col)
+    existing = spark.read.schema(updates.schema).parquet(path)
+    old = existing.where(F.col(partition_col).isin(values)).select(*updates.columns)
+    new_keys = updates.select(F.struct(*key).alias("_k"))
+    merged = (
+        old.withColumn("_k", F.struct(*key))
+        .join(new_keys, "_k", "left_anti")
+        .drop("_k")
+        .unionByName(updates)
+    )
     replace_partitions(reliable_checkpoint(merged), path, partition_col)
