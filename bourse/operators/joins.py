@@ -1,18 +1,19 @@
 """Joins of a large table with a side whose size is not known in advance.
 
-The side is materialized once in the shared checkpoint folder, which also
-cuts its lineage, and then measured. It is broadcast only when it fits the
-session's ``spark.sql.autoBroadcastJoinThreshold``; otherwise the join is a
-shuffle join and adaptive execution splits skewed keys on the large side.
+The side is written once as a parquet table under the shared checkpoint
+folder, which also cuts its lineage, and its size is observed during that
+same write. It is broadcast only when it fits the session's
+``spark.sql.autoBroadcastJoinThreshold``; otherwise the join is a shuffle
+join and adaptive execution splits skewed keys on the large side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bourse.session import reliable_checkpoint
+from bourse.session import fresh_folder
 
 _FIXED_WIDTH = 8  # bytes per non-string field, a generous bound for numbers and dates
 
@@ -31,21 +32,38 @@ def broadcast_limit(spark) -> int:
     return _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"))
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Rows times fixed-width fields plus the actual bytes of string fields."""
+def _size_aggregates(df: DataFrame) -> list:
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    fixed = len(df.schema.fields) - len(strings)
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"b{i}") for i, c in enumerate(strings)]
-    row = df.agg(*aggs).first()
-    return int(row["rows"]) * (fixed * _FIXED_WIDTH + 4 * len(strings)) + sum(int(v) for v in row[1:])
+    return aggs
+
+
+def _bytes_from(df: DataFrame, stats: dict) -> int:
+    strings = [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    fixed = len(df.schema.fields) - len(strings)
+    string_bytes = sum(int(v) for k, v in stats.items() if k != "rows")
+    return int(stats["rows"]) * (fixed * _FIXED_WIDTH + 4 * len(strings)) + string_bytes
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Rows times fixed-width fields plus the actual bytes of string fields."""
+    return _bytes_from(df, df.agg(*_size_aggregates(df)).first().asDict())
 
 
 def materialize_side(side: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``side`` and say whether it is small enough to broadcast."""
-    side = reliable_checkpoint(side)
-    limit = broadcast_limit(side.sparkSession)
-    return side, limit >= 0 and measured_bytes(side) <= limit
+    """Write ``side`` to the shared folder and say whether it is small enough to broadcast.
+
+    The size is observed while the table is written, so materializing and
+    measuring is one job.
+    """
+    spark = side.sparkSession
+    path = fresh_folder(spark, "join-side")
+    observed = Observation("side_size")
+    side.observe(observed, *_size_aggregates(side)).write.parquet(path)
+    size = _bytes_from(side, observed.get)
+    limit = broadcast_limit(spark)
+    return spark.read.schema(side.schema).parquet(path), limit >= 0 and size <= limit
 
 
 def join_measured(large: DataFrame, side: DataFrame, on, how: str = "inner") -> DataFrame:
