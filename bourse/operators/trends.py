@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.numeric import whole_trend
 from bourse.operators.yearly import annual_trend
-from bourse.session import reliable_checkpoint
+from bourse.session import materialize
 
 COMPANY = ["ticker", "name"]
 
@@ -128,11 +128,11 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
     A key is not maximal when a key one year longer has the same count,
     which is an equi-join from each longer key to its two shorter parents.
 
-    The per-company spans (a few rows per company) are checkpointed to the
+    The per-company spans (a few rows per company) are written to the
     shared folder, since three branches read them: the bars are aggregated
-    once, and the branches start from the small checkpoint.
+    once, and the branches start from the small written table.
     """
-    segments = reliable_checkpoint(trend_segments(yearly_trends(bars, since)))
+    segments = materialize(trend_segments(yearly_trends(bars, since)), "trend-spans")
     n = F.size("trends")
     spans = (
         segments.where(n >= min_years)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourse import schemas
 from bourse.operators import industry, ordering, trends, yearly
-from bourse.session import fresh_folder, reliable_checkpoint
+from bourse.session import fresh_folder, materialize
 from bourse.sources import bar_lines, sinks
 from bourse.sources.tables import read_daily_bars, table_path
 
@@ -159,12 +159,12 @@ def stage_bars_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save daily bars as a catalog table, read them back by name, then drop the table.
 
     A table that already exists is not saved again, so a rerun adds nothing
-    twice. The rows read back are checkpointed to the shared folder before
-    the table is dropped, so the returned DataFrame outlives the table.
+    twice. The rows read back are written to the shared folder before the
+    table is dropped, so the returned DataFrame outlives the table.
     """
     name = staged_table_name(table_path(data_dir, "daily_bars"))
     with sinks.staged_table(read_daily_bars(spark, data_dir), name) as staged:
-        return reliable_checkpoint(staged)
+        return materialize(staged, "staged-rows")
 
 
 # Expected-result SQL (DuckDB dialect): writing bars to CSV or to a catalog table

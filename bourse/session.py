@@ -67,11 +67,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/bourse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, purpose: str = "materialized"):
+    """Write ``df`` as a parquet table in a fresh shared folder and read it back.
+
+    Cuts the lineage in one job: later actions read the written files, which
+    survive the loss of the executors that computed them (unlike a cache or
+    a local checkpoint), and the input is computed once (an eager
+    ``checkpoint()`` computes it a second time to write its files).
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df):
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cache or a local checkpoint.
+    Unlike ``materialize``, the files belong to Spark, which removes them
+    once unused when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is
+    on; long-running streams use it so that per-batch files do not pile up.
+    The input is computed twice, so it suits small inputs.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
