@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from bourse.plans import files, raw, reports
+from bourse.plans import raw, reports
 
 
 def plan_text(df):

@@ -1,10 +1,9 @@
-import datetime
 import json
 
 from bars_builder import bar, bars_df, trend_bars
 from bourse.operators import trends
 from bourse.plans import files
-from bourse.sources import bar_lines, sinks
+from bourse.sources import sinks
 from bourse.sources.tables import read_raw_listings, read_raw_prices
 from helpers import spark_rows
 
@@ -104,5 +103,3 @@ def test_report_reads_back_lists(spark, scratch_dir):
 
     back = sinks.read_report_csv(spark, f"{scratch_dir}/r", schemas.TREND_GROUPS)
     assert spark_rows(back) == spark_rows(groups)
-    assert datetime.date(2001, 1, 1)
-    assert bar_lines.read_bars_csv

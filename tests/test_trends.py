@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bars_builder import bar, bars_df, trend_bars
 from bourse.operators import trends
-from helpers import spark_rows
 
 
 def signatures(df, length=3):
