@@ -83,6 +83,31 @@ def sector_annual_trend(bars: DataFrame) -> DataFrame:
     return group_leaders(years, SECTOR_KEY, "sector_pct_change")
 
 
+def industry_history(bars: DataFrame) -> DataFrame:
+    """Per (sector, industry): its yearly report rows as one list in year order.
+
+    Each entry holds the year, the price-weighted change, the top gainer with
+    its change and the most traded stock with its volume, as in
+    ``industry_annual_trend``. Null sectors and industries form their own
+    group. The list has at most one entry per year, so it stays small.
+    """
+    report = industry_annual_trend(bars)
+    return report.groupBy("sector", "industry").agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(
+                    "year",
+                    "industry_pct_change",
+                    "top_gainer",
+                    "top_gain_pct",
+                    "most_traded",
+                    "most_traded_volume",
+                )
+            )
+        ).alias("history")
+    )
+
+
 def industry_annual_trend_all_ties(bars: DataFrame) -> DataFrame:
     """The industry report keeping every tied gainer and every tied most traded stock.
 

@@ -17,6 +17,7 @@ from bourse.plans.reports import (
     four_year_trend_groups,
     industry_annual_trend,
     industry_annual_trend_all_ties,
+    industry_history,
     maximal_trend_runs,
     sector_annual_trend,
     stock_history,
@@ -36,6 +37,7 @@ __all__ = [
     "four_year_trend_groups",
     "industry_annual_trend",
     "industry_annual_trend_all_ties",
+    "industry_history",
     "maximal_trend_runs",
     "sector_annual_trend",
     "stock_history",

@@ -52,6 +52,11 @@ def industry_annual_trend_all_ties(spark: SparkSession, data_dir: str) -> DataFr
     return industry.industry_annual_trend_all_ties(read_daily_bars(spark, data_dir))
 
 
+def industry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry: its yearly change, top gainer and most traded stock as a list."""
+    return industry.industry_history(read_daily_bars(spark, data_dir))
+
+
 def sector_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and year: weighted change, top gainer, most traded stock."""
     return industry.sector_annual_trend(read_daily_bars(spark, data_dir))
@@ -255,6 +260,15 @@ THREE_YEAR_TREND_SQL = _trend_groups_sql(3, "TRUE", consecutive=False)
 CONSECUTIVE_TREND_GROUPS_SQL = _trend_groups_sql(3, "date >= DATE '2000-01-01'", consecutive=True)
 FOUR_YEAR_TREND_GROUPS_SQL = _trend_groups_sql(4, "date >= DATE '2000-01-01'", consecutive=True)
 
+INDUSTRY_HISTORY_SQL = f"""
+WITH r AS ({INDUSTRY_ANNUAL_TREND_SQL})
+SELECT sector, industry,
+       list({{'year': year, 'industry_pct_change': industry_pct_change, 'top_gainer': top_gainer,
+              'top_gain_pct': top_gain_pct, 'most_traded': most_traded,
+              'most_traded_volume': most_traded_volume}} ORDER BY year) AS history
+FROM r GROUP BY sector, industry
+"""
+
 STOCK_HISTORY_SQL = f"""
 WITH a AS ({ANNUAL_TREND_SQL})
 SELECT ticker, name,

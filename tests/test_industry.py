@@ -40,3 +40,17 @@ def test_sector_rolls_up_industries(spark):
     got = spark_rows(industry.sector_annual_trend(golden_bars(spark)).where("sector = 'TECH'"))
     # First closes 10 + 90 + 7 = 107, last closes 12 + 81 + 7 = 100.
     assert got == [("TECH", 2010, -6.54, "AAA", 20.0, "BBB", 3000001000)]
+
+
+def test_industry_history_explodes_to_the_report(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    bars = spark.read.parquet(f"{data_dir}/daily_bars.parquet")
+    history = industry.industry_history(bars)
+    exploded = history.select("sector", "industry", F.inline("history")).select(
+        "sector", "industry", "year", "industry_pct_change", "top_gainer", "top_gain_pct", "most_traded",
+        "most_traded_volume",
+    )
+    assert spark_rows(exploded) == spark_rows(industry.industry_annual_trend(bars))
+    for row in history.select(F.col("history.year").alias("y")).collect():
+        assert row.y == sorted(row.y)
