@@ -18,32 +18,45 @@ INDUSTRY_KEY = ["sector", "industry", "year"]
 SECTOR_KEY = ["sector", "year"]
 
 
-def _leader_aggregates() -> list:
-    # min(struct(-metric, ticker)) is the largest metric with the smallest
-    # ticker among equals; null changes are left out of the gainer pick.
-    return [
-        F.sum("first_close").alias("_sum_first"),
-        F.sum("last_close").alias("_sum_last"),
-        F.min(
-            F.when(F.col("pct_change").isNotNull(), F.struct((-F.col("pct_change")).alias("m"), "ticker"))
-        ).alias("_gainer"),
-        F.min(F.struct((-F.col("total_volume")).alias("m"), "ticker")).alias("_traded"),
-    ]
-
-
-def _leader_columns(change_name: str) -> list:
-    return [
-        pct_change(F.col("_sum_first"), F.col("_sum_last")).alias(change_name),
-        F.col("_gainer.ticker").alias("top_gainer"),
-        (-F.col("_gainer.m") + F.lit(0.0)).alias("top_gain_pct"),
-        F.col("_traded.ticker").alias("most_traded"),
-        (-F.col("_traded.m")).alias("most_traded_volume"),
-    ]
+# min(struct(-metric, ticker)) is the largest metric with the smallest ticker
+# among equals; null changes are left out of the gainer pick.
+
+
+def _gainer_aggregate():
+    return F.min(
+        F.when(F.col("pct_change").isNotNull(), F.struct((-F.col("pct_change")).alias("m"), "ticker"))
+    ).alias("_gainer")
+
+
+def _traded_aggregate():
+    return F.min(F.struct((-F.col("total_volume")).alias("m"), "ticker")).alias("_traded")
+
+
+def _gainer_columns() -> list:
+    return [F.col("_gainer.ticker").alias("top_gainer"), (-F.col("_gainer.m") + F.lit(0.0)).alias("top_gain_pct")]
+
+
+def _traded_columns() -> list:
+    return [F.col("_traded.ticker").alias("most_traded"), (-F.col("_traded.m")).alias("most_traded_volume")]
 
 
 def group_leaders(years: DataFrame, key, change_name: str) -> DataFrame:
     """Per ``key``: price-weighted change, top gainer and most traded ticker."""
-    return years.groupBy(*key).agg(*_leader_aggregates()).select(*key, *_leader_columns(change_name))
+    return (
+        years.groupBy(*key)
+        .agg(
+            F.sum("first_close").alias("_sum_first"),
+            F.sum("last_close").alias("_sum_last"),
+            _gainer_aggregate(),
+            _traded_aggregate(),
+        )
+        .select(
+            *key,
+            pct_change(F.col("_sum_first"), F.col("_sum_last")).alias(change_name),
+            *_gainer_columns(),
+            *_traded_columns(),
+        )
+    )
 
 
 def industry_change(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
@@ -55,12 +68,12 @@ def industry_change(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
 
 def industry_top_gainer(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
     """Per ``key``: the ticker with the greatest non-null change, smallest ticker on a tie."""
-    return years.groupBy(*key).agg(_leader_aggregates()[2]).select(*key, *_leader_columns("_c")[1:3])
+    return years.groupBy(*key).agg(_gainer_aggregate()).select(*key, *_gainer_columns())
 
 
 def industry_most_traded(years: DataFrame, key=INDUSTRY_KEY) -> DataFrame:
     """Per ``key``: the ticker with the greatest total volume, smallest ticker on a tie."""
-    return years.groupBy(*key).agg(_leader_aggregates()[3]).select(*key, *_leader_columns("_c")[3:5])
+    return years.groupBy(*key).agg(_traded_aggregate()).select(*key, *_traded_columns())
 
 
 def industry_annual_trend(bars: DataFrame, ties: str = "first") -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "bourse", master: str | None = None, **conf) -> SparkSession:
+def build_session(app_name: str = "bourse", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with adaptive execution and skew-join splitting switched on.
 
-    Extra keyword arguments are Spark settings with dots written as
-    underscores, e.g. ``spark_sql_shuffle_partitions="64"``.
+    ``conf`` adds or overrides Spark settings, e.g.
+    ``{"spark.sql.shuffle.partitions": "2000"}``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,7 +33,7 @@ def build_session(app_name: str = "bourse", master: str | None = None, **conf) -
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
-    settings.update({k.replace("_", "."): str(v) for k, v in conf.items()})
+    settings.update({k: str(v) for k, v in (conf or {}).items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
