@@ -89,14 +89,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
-    """Save ``df`` as a managed catalog table unless it exists, and read it back.
+def stage_table(df: DataFrame, name: str, mode: str = "ignore") -> DataFrame:
+    """Save ``df`` as a managed catalog table and read it back by name.
 
-    Saving is skipped when the table already exists, so a rerun adds nothing
-    twice.
+    With the default ``mode="ignore"`` saving is skipped when the table
+    already exists, so a rerun adds nothing twice; ``"append"`` adds the rows
+    to an existing table.
     """
     spark = df.sparkSession
-    df.write.mode("ignore").saveAsTable(name)
+    df.write.mode(mode).saveAsTable(name)
     return spark.table(name)
 
 
@@ -105,10 +106,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 @contextmanager
-def staged_table(df: DataFrame, name: str):
+def staged_table(df: DataFrame, name: str, mode: str = "ignore"):
     """Context manager: the staged table's rows inside, the table dropped on exit."""
     spark = df.sparkSession
     try:
-        yield stage_table(df, name)
+        yield stage_table(df, name, mode)
     finally:
         drop_table(spark, name)

@@ -70,6 +70,14 @@ def test_staged_table_is_dropped_after_use(spark):
     assert not spark.catalog.tableExists("staged_test_bars")
 
 
+def test_staged_table_append_adds_rows(spark):
+    df = awkward_bars(spark)
+    with sinks.staged_table(df, "staged_append_bars") as staged:
+        assert staged.count() == 3
+        assert sinks.stage_table(df, "staged_append_bars", mode="append").count() == 6
+    assert not spark.catalog.tableExists("staged_append_bars")
+
+
 def test_raw_csv_reader_keeps_text_and_nulls_tokens(spark, scratch_dir):
     path = f"{scratch_dir}/companies.csv"
     with open(path, "w", encoding="utf-8") as out:
