@@ -14,7 +14,7 @@ under the session's shared checkpoint root.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -150,19 +150,20 @@ def write_trend_groups_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_write_trend_groups_csv(groups, fresh_folder(spark, "trend-groups-csv"))
 
 
-def staged_table_name(source: str) -> str:
-    """A catalog table name tied to the data it stages, so reruns find it."""
-    return "staged_daily_bars_" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+def staged_table_name() -> str:
+    """A catalog table name of its own for each staging run."""
+    return "staged_daily_bars_" + uuid.uuid4().hex[:12]
 
 
 def stage_bars_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save daily bars as a catalog table, read them back by name, then drop the table.
 
-    A table that already exists is not saved again, so a rerun adds nothing
-    twice. The rows read back are written to the shared folder before the
-    table is dropped, so the returned DataFrame outlives the table.
+    Each run stages under a name of its own, so it saves once and drops
+    only its own table; ``sinks.stage_table`` skips the save for a table that
+    already exists. The rows read back are written to the shared folder
+    before the table is dropped, so the returned DataFrame outlives the table.
     """
-    name = staged_table_name(table_path(data_dir, "daily_bars"))
+    name = staged_table_name()
     with sinks.staged_table(read_daily_bars(spark, data_dir), name) as staged:
         return materialize(staged, "staged-rows")
 

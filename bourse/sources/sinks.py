@@ -107,9 +107,15 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 @contextmanager
 def staged_table(df: DataFrame, name: str, mode: str = "ignore"):
-    """Context manager: the staged table's rows inside, the table dropped on exit."""
+    """Context manager: the staged table's rows inside, the table dropped on exit.
+
+    Only a table this call created is dropped; a table that already existed
+    is read (and appended to with ``mode="append"``) but left in place.
+    """
     spark = df.sparkSession
+    created = not table_exists(spark, name)
     try:
         yield stage_table(df, name, mode)
     finally:
-        drop_table(spark, name)
+        if created:
+            drop_table(spark, name)

@@ -70,6 +70,15 @@ def test_staged_table_is_dropped_after_use(spark):
     assert not spark.catalog.tableExists("staged_test_bars")
 
 
+def test_existing_table_is_read_but_not_dropped(spark):
+    df = awkward_bars(spark)
+    sinks.stage_table(df, "kept_bars")
+    with sinks.staged_table(df.limit(1), "kept_bars") as staged:
+        assert staged.count() == 3
+    assert spark.catalog.tableExists("kept_bars")
+    sinks.drop_table(spark, "kept_bars")
+
+
 def test_staged_table_append_adds_rows(spark):
     df = awkward_bars(spark)
     with sinks.staged_table(df, "staged_append_bars") as staged:
