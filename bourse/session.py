@@ -40,26 +40,29 @@ def build_session(app_name: str = "bourse", master: str | None = None, conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for materialized data, from ``spark.checkpoint.dir``.
+    """The shared folder for materialized data.
 
-    When the setting is missing and the session runs in local mode, a private
-    folder is made and registered as the checkpoint folder. On a cluster a
-    missing setting is an error: a machine-local folder would be invisible to
-    the other executors.
+    That is the folder the cluster names in ``spark.checkpoint.dir``, or the
+    checkpoint folder set on the SparkContext. When neither is set and the
+    session runs in local mode, a private folder is made and set as the
+    checkpoint folder. On a cluster a missing setting is an error: a
+    machine-local folder would be invisible to the other executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors before running this job"
         )
-    root = tempfile.mkdtemp(prefix="bourse-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="bourse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
