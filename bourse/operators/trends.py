@@ -124,9 +124,10 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
     one company can be in several rows.
 
     Every sub-span of every company's spans is a candidate key
-    ``(start, end, trends)``; counting companies per key is one aggregation.
-    A key is not maximal when a key one year longer has the same count,
-    which is an equi-join from each longer key to its two shorter parents.
+    ``(start, end, trends)``; one aggregation gathers the sorted members of
+    each key (a list bounded by the companies that share it). A key is not
+    maximal when a key one year longer has as many members, which is an
+    equi-join from each longer key to its two shorter parents.
 
     The per-company spans (a few rows per company) are written to the
     shared folder, since three branches read them: the bars are aggregated
@@ -147,8 +148,16 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
         .withColumn("_key", F.array_join(F.col("trends").cast("array<string>"), ","))
     )
     key = ["start_year", "end_year", "_key"]
-    counts = spans.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    longer = counts.where(F.col("end_year") - F.col("start_year") + 1 > min_years)
+    groups = (
+        spans.groupBy(*key)
+        .agg(
+            F.first("trends").alias("trends"),
+            F.sort_array(F.collect_list(F.struct(*COMPANY))).alias("_members"),
+        )
+        .withColumn("_n", F.size("_members"))
+        .where(F.col("_n") >= 2)
+    )
+    longer = groups.where(F.col("end_year") - F.col("start_year") + 1 > min_years)
     # The parent without the first year and the parent without the last year.
     parents = longer.select(
         (F.col("start_year") + 1).alias("start_year"),
@@ -163,20 +172,11 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
             "_n",
         )
     )
-    maximal = counts.join(parents, [*key, "_n"], "left_anti")
-    members = spans.join(maximal.select(*key), key, "left_semi")
-    return (
-        members.groupBy(*key)
-        .agg(
-            F.first("trends").alias("trends"),
-            F.sort_array(F.collect_list(F.struct(*COMPANY))).alias("_members"),
-        )
-        .select(
-            "start_year",
-            "end_year",
-            (F.col("end_year") - F.col("start_year") + 1).cast("int").alias("years"),
-            "trends",
-            F.col("_members.ticker").alias("tickers"),
-            F.col("_members.name").alias("names"),
-        )
+    return groups.join(parents, [*key, "_n"], "left_anti").select(
+        "start_year",
+        "end_year",
+        (F.col("end_year") - F.col("start_year") + 1).cast("int").alias("years"),
+        "trends",
+        F.col("_members.ticker").alias("tickers"),
+        F.col("_members.name").alias("names"),
     )
