@@ -232,15 +232,16 @@ def ticker_year_coverage(bars: DataFrame) -> DataFrame:
 def duplicate_bar_days(bars: DataFrame) -> DataFrame:
     """Ticker days with two or more bars: how many, distinct closes, distinct names.
 
-    Exact copies collapse in the first, partially aggregated step, so a
-    ticker whose days repeat many times never sends every copy through the
-    shuffle.
+    One aggregation on (ticker, date). Map-side partial aggregation turns the
+    repeats of a day within a task into one row holding a count and the sets
+    of its closes and names, so a ticker whose days repeat many times sends
+    one small row per day and task through the shuffle. The sets hold the
+    distinct values of a single day.
     """
-    combos = bars.groupBy("ticker", "date", "close", "name").agg(F.count(F.lit(1)).alias("n"))
     return (
-        combos.groupBy("ticker", "date")
+        bars.groupBy("ticker", "date")
         .agg(
-            F.sum("n").alias("bars"),
+            F.count(F.lit(1)).alias("bars"),
             F.size(F.collect_set("close")).cast("bigint").alias("closes"),
             F.size(F.collect_set("name")).cast("bigint").alias("names"),
         )

@@ -26,6 +26,7 @@ BUDGETS = [
     (reports.three_year_trend, 3),
     (reports.consecutive_trend_groups, 3),
     (reports.yearly_top_gainers, 2),
+    (reports.duplicate_bar_days, 1),
 ]
 
 
