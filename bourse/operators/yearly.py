@@ -205,17 +205,19 @@ def with_last_close(bars: DataFrame, frame: str = "full") -> DataFrame:
 
 
 def ticker_year_coverage(bars: DataFrame) -> DataFrame:
-    """Per (ticker, name): first and last year, years with bars, years missing between, bars."""
-    per_year = bars.groupBy("ticker", "name", year_of(F.col("date")).alias("year")).agg(
-        F.count(F.lit(1)).alias("bars")
-    )
+    """Per (ticker, name): first and last year, years with bars, years missing between, bars.
+
+    One aggregation; the set of years a stock traded holds at most a few
+    dozen values, and partial aggregation keeps one row per stock and task.
+    """
+    year = year_of(F.col("date"))
     return (
-        per_year.groupBy("ticker", "name")
+        bars.groupBy("ticker", "name")
         .agg(
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.count(F.lit(1)).cast("int").alias("years"),
-            F.sum("bars").alias("bars"),
+            F.min(year).alias("first_year"),
+            F.max(year).alias("last_year"),
+            F.size(F.collect_set(year)).alias("years"),
+            F.count(F.lit(1)).alias("bars"),
         )
         .select(
             "ticker",

@@ -22,7 +22,7 @@ BUDGETS = [
     (reports.sector_annual_trend, 2),
     (reports.industry_annual_trend_all_ties, 2),
     (reports.stock_history, 2),
-    (reports.ticker_year_coverage, 2),
+    (reports.ticker_year_coverage, 1),
     (reports.three_year_trend, 3),
     (reports.consecutive_trend_groups, 3),
     (reports.yearly_top_gainers, 2),
