@@ -48,3 +48,23 @@ def test_change_quartiles_within_one_percent_of_rank(spark, data_dir):
 def test_estimate_jobs_run_on_the_tables(spark, data_dir):
     assert reports.approx_tickers_per_year(spark, data_dir).count() > 0
     assert reports.approx_change_quantiles_by_sector(spark, data_dir).count() > 0
+
+
+def test_ticker_estimates_on_large_and_small_groups(spark):
+    # Made-up bars: exchange X has 99 tickers, Y 150, Z 20000, one bar each per day for two days.
+    sizes = {"X": 99, "Y": 150, "Z": 20000}
+    frames = []
+    for exchange, n in sizes.items():
+        frames.append(
+            spark.range(n * 2).select(
+                F.concat(F.lit(exchange), (F.col("id") % n).cast("string")).alias("ticker"),
+                F.lit(exchange).alias("exchange"),
+                F.when(F.col("id") < n, F.lit("2011-03-01")).otherwise(F.lit("2011-03-02")).cast("date").alias("date"),
+            )
+        )
+    bars = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    got = {r.exchange: (r.bars, r.tickers) for r in estimates.approx_tickers_per_year(bars).collect()}
+    assert got["X"] == (198, 99)
+    for exchange, n in sizes.items():
+        assert got[exchange][0] == 2 * n
+        assert abs(got[exchange][1] - n) <= 0.05 * n
