@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.numeric import pct_change
+from bourse.functions.numeric import pct_change, round2
 from bourse.operators.yearly import ticker_years
 
 INDUSTRY_KEY = ["sector", "industry", "year"]
@@ -96,6 +96,31 @@ def sector_annual_trend(bars: DataFrame) -> DataFrame:
     return group_leaders(years, SECTOR_KEY, "sector_pct_change")
 
 
+def volume_leaders_by_exchange(bars: DataFrame) -> DataFrame:
+    """Per (exchange, year): the most traded stock, its volume and its share of the exchange.
+
+    The leader is the ticker with the greatest total volume over the year
+    (smallest ticker on a tie); ``share_pct`` is its volume as a percent of
+    the exchange's total volume, to 2 places. Two shuffles of partial
+    aggregates, as in the industry report.
+    """
+    years = ticker_years(bars, ["ticker", "exchange"])
+    return (
+        years.groupBy("exchange", "year")
+        .agg(F.sum("total_volume").alias("exchange_volume"), _traded_aggregate())
+        .select(
+            "exchange",
+            "year",
+            *_traded_columns(),
+            "exchange_volume",
+            F.when(
+                F.col("exchange_volume") != 0,
+                round2(-F.col("_traded.m") / F.col("exchange_volume") * 100),
+            ).alias("share_pct"),
+        )
+    )
+
+
 def industry_history(bars: DataFrame) -> DataFrame:
     """Per (sector, industry): its yearly report rows as one list in year order.
 

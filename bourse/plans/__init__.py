@@ -24,6 +24,7 @@ from bourse.plans.reports import (
     three_year_trend,
     ticker_year_coverage,
     ticker_years,
+    volume_leaders_by_exchange,
     yearly_top_gainers,
 )
 
@@ -44,5 +45,6 @@ __all__ = [
     "three_year_trend",
     "ticker_year_coverage",
     "ticker_years",
+    "volume_leaders_by_exchange",
     "yearly_top_gainers",
 ]

@@ -57,6 +57,11 @@ def industry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return industry.industry_history(read_daily_bars(spark, data_dir))
 
 
+def volume_leaders_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and year: the most traded stock and its share of the exchange's volume."""
+    return industry.volume_leaders_by_exchange(read_daily_bars(spark, data_dir))
+
+
 def sector_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and year: weighted change, top gainer, most traded stock."""
     return industry.sector_annual_trend(read_daily_bars(spark, data_dir))
@@ -269,6 +274,23 @@ SELECT sector, industry,
 FROM r GROUP BY sector, industry
 """
 
+VOLUME_LEADERS_BY_EXCHANGE_SQL = """
+WITH ty AS (
+  SELECT ticker, exchange, CAST(year(date) AS INTEGER) AS year, CAST(sum(volume) AS BIGINT) AS total_volume
+  FROM daily_bars GROUP BY ALL
+), ex AS (
+  SELECT exchange, year, CAST(sum(total_volume) AS BIGINT) AS exchange_volume, max(total_volume) AS max_volume
+  FROM ty GROUP BY ALL
+)
+SELECT ex.exchange, ex.year,
+       (SELECT min(ticker) FROM ty WHERE ty.exchange = ex.exchange AND ty.year = ex.year
+          AND ty.total_volume = ex.max_volume) AS most_traded,
+       ex.max_volume AS most_traded_volume, ex.exchange_volume,
+       CASE WHEN ex.exchange_volume <> 0
+            THEN round(ex.max_volume / ex.exchange_volume * 100, 2) + 0.0 END AS share_pct
+FROM ex
+"""
+
 STOCK_HISTORY_SQL = f"""
 WITH a AS ({ANNUAL_TREND_SQL})
 SELECT ticker, name,

@@ -16,6 +16,7 @@ CASES = [
     (reports.industry_annual_trend_all_ties, reports.INDUSTRY_ANNUAL_TREND_ALL_TIES_SQL),
     (reports.sector_annual_trend, reports.SECTOR_ANNUAL_TREND_SQL),
     (reports.industry_history, reports.INDUSTRY_HISTORY_SQL),
+    (reports.volume_leaders_by_exchange, reports.VOLUME_LEADERS_BY_EXCHANGE_SQL),
     (reports.three_year_trend, reports.THREE_YEAR_TREND_SQL),
     (reports.consecutive_trend_groups, reports.CONSECUTIVE_TREND_GROUPS_SQL),
     (reports.four_year_trend_groups, reports.FOUR_YEAR_TREND_GROUPS_SQL),

@@ -54,3 +54,12 @@ def test_industry_history_explodes_to_the_report(spark, data_dir):
     assert spark_rows(exploded) == spark_rows(industry.industry_annual_trend(bars))
     for row in history.select(F.col("history.year").alias("y")).collect():
         assert row.y == sorted(row.y)
+
+
+def test_volume_leaders_by_exchange_golden(spark):
+    got = spark_rows(industry.volume_leaders_by_exchange(golden_bars(spark)))
+    # NYSE: AAA 601, BBB 3000001000, CCC 100, DDD 100, EEE 20; NASDAQ: FFF 5.
+    assert got == rows_of([
+        ("NASDAQ", 2010, "FFF", 5, 5, 100.0),
+        ("NYSE", 2010, "BBB", 3000001000, 3000001821, 100.0),
+    ])
