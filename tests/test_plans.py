@@ -27,6 +27,8 @@ BUDGETS = [
     (reports.consecutive_trend_groups, 3),
     (reports.yearly_top_gainers, 2),
     (reports.duplicate_bar_days, 1),
+    (reports.volume_leaders_by_exchange, 2),
+    (reports.industry_history, 3),
 ]
 
 
