@@ -30,6 +30,10 @@ def build_session(app_name: str = "bourse", master: str | None = None, conf: dic
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streaming state (one row per ticker-year) kept on local disk, not the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
