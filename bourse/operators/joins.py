@@ -46,11 +46,6 @@ def _bytes_from(df: DataFrame, stats: dict) -> int:
     return int(stats["rows"]) * (fixed * _FIXED_WIDTH + 4 * len(strings)) + string_bytes
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Rows times fixed-width fields plus the actual bytes of string fields."""
-    return _bytes_from(df, df.agg(*_size_aggregates(df)).first().asDict())
-
-
 def materialize_side(side: DataFrame) -> tuple[DataFrame, bool]:
     """Write ``side`` to the shared folder and say whether it is small enough to broadcast.
 
