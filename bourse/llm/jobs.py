@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.language_id import fit_language_filters, hash_fold, predict_language
+from bourse.llm.ngram_join import similar_documents
 from bourse.sources.tables import read_table
 
 
@@ -26,3 +28,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = fit_language_filters(docs.where(~held_out))
     predicted = predict_language(docs, filters)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same text, with each document's number of links."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item."""
+    return benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
