@@ -6,6 +6,8 @@ Each job takes ``(spark, data_dir)``, where ``data_dir`` holds ``documents``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,17 @@ from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.language_id import fit_language_filters, hash_fold, predict_language
 from bourse.llm.ngram_join import similar_documents
+from bourse.llm.piece_codec import decode_pieces, encode_pieces
+from bourse.llm.token_files import read_token_files, write_token_files
+from bourse.session import fresh_folder
 from bourse.sources.tables import read_table
 
 
+def vocabulary_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which copy of every text stays: the one with the largest id."""
     return exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
@@ -38,3 +48,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item."""
     return benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def pieces_and_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model_file = vocabulary_file("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(docs, model_file), model_file)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, read them back and return where each document lies, with a checksum."""
+    tokenizer_file = vocabulary_file("byte_bpe_50k.json")
+    path = fresh_folder(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file)
+    found = read_token_files(spark, path, tokenizer_file)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
