@@ -23,7 +23,8 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -37,29 +38,51 @@ BLOCK_DOCUMENTS = 500
 OFFSET = np.dtype([("id", "<i8"), ("end", "<i8")])
 
 
+class Remembered(dict):
+    """A dictionary that works out missing values, and starts anew when it is full."""
+
+    def __init__(self, value_of: Callable[[str], bytes | None]):
+        super().__init__()
+        self.value_of = value_of
+
+    def __missing__(self, key: str) -> bytes | None:
+        if len(self) >= REMEMBERED_CHUNKS:
+            self.clear()
+        self[key] = value = self.value_of(key)
+        return value
+
+
 class ChunkedTokenizer:
-    """Encodes texts in chunks and remembers the ids of the chunks it has met.
+    """Encodes texts word by word and remembers the ids of the words it has met.
 
-    A chunk ends where a single space stands between two other characters. The
-    byte-level pre-tokenizer always splits there, so the ids are those of the
-    whole text.
+    The byte-level pre-tokenizer always splits a text before a single space
+    that stands between two other characters, and after a run of letters, so
+    the ids are those of the whole text.
     """
 
-    BORDER = re.compile(r"(?<=\S)(?= \S)")
+    # White space and then either a run of letters or everything up to the next white space.
+    # The control characters from 1c to 1f are white space to Python, but not to the tokenizer.
+    PART = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\W\d_]++(?!\w)|[\S\x1c-\x1f]++)|\s+")
 
     def __init__(self, tokenizer_file: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer, self.dtype = Tokenizer.from_file(tokenizer_file), dtype
-        self.ids_of: dict[str, bytes] = {}
+        tokenizer, code = Tokenizer.from_file(tokenizer_file), np.dtype(dtype).char
+        self.parts = Remembered(lambda part: array(code, tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
+        self.words = Remembered(self._after_space)
+
+    def _after_space(self, word: str) -> bytes | None:
+        """Ids of a word after a space, or None if the text can't be split there."""
+        return None if not word or word[0].isspace() or word[-1].isspace() else self._by_parts(" " + word)
+
+    def _by_parts(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, self.PART.findall(text)))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunked = [self.BORDER.split(t) if t else [] for t in texts]
-        if len(self.ids_of) > REMEMBERED_CHUNKS:
-            self.ids_of.clear()
-        new = list({c for chunks in chunked for c in chunks} - self.ids_of.keys())
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids_of[chunk] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.ids_of.__getitem__, chunks)) for chunks in chunked]
+    def encode(self, text: str) -> bytes:
+        first, *words = text.split(" ")
+        found = None if first[-1:].isspace() else list(map(self.words.__getitem__, words))
+        if found is None or None in found:
+            return self._by_parts(text)
+        return self._by_parts(first) + b"".join(found)
 
 
 @functools.cache
@@ -95,7 +118,7 @@ def write_token_files(
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), [t or "" for t in batch.column(1).to_pylist()]
             for a in range(0, len(texts), BLOCK_DOCUMENTS):
-                values = [tokens + end for tokens in tokenizer.encode(texts[a : a + BLOCK_DOCUMENTS])]
+                values = [tokenizer.encode(t) + end for t in texts[a : a + BLOCK_DOCUMENTS]]
                 counts = np.cumsum([len(v) // len(end) for v in values])
                 ends.append(np.rec.fromarrays([ids[a : a + BLOCK_DOCUMENTS], place + counts], dtype=OFFSET))
                 places = np.concatenate([[place], place + counts[:-1]])
