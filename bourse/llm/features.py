@@ -65,16 +65,19 @@ def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4"), starts
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the position of each text's first word (one more entry at the end).
 
-    A word is a run of letters and digits; case is ignored.
+    A word is a run of letters and digits; case is ignored. With ``prefix``,
+    only so many of its first characters count.
     """
     codes, text_starts = _codes(texts)
     inside = np.zeros(len(codes) + 1, bool)
     inside[1:] = _character_table("isalnum")[codes]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begins, ends = edges[::2], edges[1::2]
+    if prefix:
+        ends = np.minimum(ends, begins + prefix)
     powers, inverses = _powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(mix(codes.astype(np.uint64) + _STEP) * powers[: len(codes)], out=sums[1:])
@@ -101,10 +104,12 @@ def shingle_hashes(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.nda
     return mix(rolled[kept]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def letter_ngrams(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+def letter_ngrams(texts: list[str], size: int, packed: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` letters or word gaps, and the position of each text's first one.
 
-    Case is ignored and whatever lies between two words counts as one gap.
+    Case is ignored and whatever lies between two words counts as one gap. With
+    ``packed``, for three letters at most, the value is not a hash but holds the
+    code points, 21 bits each and 0 for a gap.
     """
     codes, text_starts = _codes(texts)
     letters = np.where(_character_table("isalpha")[codes], codes, 0).astype(np.uint64)
@@ -115,7 +120,7 @@ def letter_ngrams(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     total = max(0, len(letters) - size + 1)
     rolled = np.zeros(total, np.uint64)
     for k in range(size):
-        rolled = rolled * _STEP + letters[k : k + total] + np.uint64(1)
+        rolled = rolled * (np.uint64(1 << 21) if packed else _STEP) + letters[k : k + total] + np.uint64(not packed)
     counts = np.maximum(np.diff(starts) - size + 1, 0)
     places = np.repeat(starts[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
-    return mix(rolled[places]), np.concatenate([[0], np.cumsum(counts)])
+    return rolled[places] if packed else mix(rolled[places]), np.concatenate([[0], np.cumsum(counts)])

@@ -17,6 +17,7 @@ from bourse.llm.language_id import fit_language_filters, hash_fold, predict_lang
 from bourse.llm.ngram_join import similar_documents
 from bourse.llm.piece_codec import decode_pieces, encode_pieces
 from bourse.llm.token_files import read_token_files, write_token_files
+from bourse.llm.toxicity import fit_toxicity, score_toxicity
 from bourse.session import fresh_folder
 from bourse.sources.tables import read_table
 
@@ -66,3 +67,13 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file)
     found = read_token_files(spark, path, tokenizer_file)
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = hash_fold(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
+    scored = score_toxicity(docs, fit_toxicity(labelled, docs))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
