@@ -16,6 +16,7 @@ from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.language_id import fit_language_filters, hash_fold, predict_language
 from bourse.llm.ngram_join import similar_documents
 from bourse.llm.piece_codec import decode_pieces, encode_pieces
+from bourse.llm.pseudonyms import pseudonymize
 from bourse.llm.token_files import read_token_files, write_token_files
 from bourse.llm.toxicity import fit_toxicity, score_toxicity
 from bourse.session import fresh_folder
@@ -77,3 +78,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
     scored = score_toxicity(docs, fit_toxicity(labelled, docs))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal values, under a key from PSEUDONYM_KEY or a fixed one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "example key"))
