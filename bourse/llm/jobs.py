@@ -17,6 +17,7 @@ from bourse.llm.language_id import fit_language_filters, hash_fold, predict_lang
 from bourse.llm.ngram_join import similar_documents
 from bourse.llm.piece_codec import decode_pieces, encode_pieces
 from bourse.llm.pseudonyms import pseudonymize
+from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.token_files import read_token_files, write_token_files
 from bourse.llm.toxicity import fit_toxicity, score_toxicity
 from bourse.session import fresh_folder
@@ -84,3 +85,9 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal values, under a key from PSEUDONYM_KEY or a fixed one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "example key"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from those that are labelled."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))

@@ -168,7 +168,7 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame, text_col: str = "text", l
 
     Rows with a null text or label are left out. Word weights come from all
     labelled rows. How to turn a document's evidence into a probability is
-    fitted on ``FIT_DOCUMENTS`` of them at most.
+    fitted on about ``FIT_DOCUMENTS`` of them.
     """
     letters = fit_letter_model(docs, text_col)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
@@ -188,8 +188,9 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame, text_col: str = "text", l
             found = _evidence([restorer.reveal(t) for t in batch.column(0).to_pylist()], word_weights)
             yield pa.record_batch([found[:, 0], found[:, 1], batch.column(1)], ["greatest", "strong", "toxic"])
 
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * min(1, FIT_DOCUMENTS / max(1, sum(total.values())))))
-    fitted_on = sample.mapInArrow(evidence, "greatest double, strong double, toxic int").limit(FIT_DOCUMENTS).toPandas()
+    sample_share = min(1.0, FIT_DOCUMENTS / max(1, sum(total.values())))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample_share))
+    fitted_on = sample.mapInArrow(evidence, "greatest double, strong double, toxic int").toPandas()
     weights = fit_logistic(fitted_on[["greatest", "strong"]].to_numpy(float), fitted_on["toxic"].to_numpy(float), ridge=0.1)
     return ToxicityModel(letters, word_weights, weights)
 
