@@ -52,7 +52,8 @@ def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(powers), np.cumprod(inverses)
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse, at least ``size`` of them."""
     return _powers_up_to(1 << max(20, (size - 1).bit_length()))
 
 
@@ -78,7 +79,7 @@ def word_hashes(texts: list[str], prefix: int | None = None) -> tuple[np.ndarray
     begins, ends = edges[::2], edges[1::2]
     if prefix:
         ends = np.minimum(ends, begins + prefix)
-    powers, inverses = _powers(len(codes) + 1)
+    powers, inverses = hash_powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(mix(codes.astype(np.uint64) + _STEP) * powers[: len(codes)], out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * inverses[begins])

@@ -18,6 +18,7 @@ from bourse.llm.ngram_join import similar_documents
 from bourse.llm.piece_codec import decode_pieces, encode_pieces
 from bourse.llm.pseudonyms import pseudonymize
 from bourse.llm.quality import fit_quality, score_quality
+from bourse.llm.repeated_passages import remove_repeated_passages
 from bourse.llm.token_files import read_token_files, write_token_files
 from bourse.llm.toxicity import fit_toxicity, score_toxicity
 from bourse.session import fresh_folder
@@ -91,3 +92,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from those that are labelled."""
     docs = read_table(spark, data_dir, "documents")
     return score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
+
+
+def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurred before, with a checksum of the rest."""
+    found = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
