@@ -34,11 +34,11 @@ NA_TOKENS = [
 
 # A plain decimal: optional sign, digits with an optional point, optional
 # exponent. Thousands separators, hex, "inf" and padding are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Year, month and day; month and day may have one or two digits.
-LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _INFINITY = float("inf")
 
@@ -72,11 +72,14 @@ def parse_decimal(value: Column) -> Column:
 def parse_truncated_long(value: Column) -> Column:
     """Decimal text truncated toward zero to a bigint, or null.
 
-    Goes through a decimal, not a double, so integers above 2^53 stay exact;
-    "300.0" gives 300 and values outside the bigint range give null.
+    Without an exponent the digits before the point are the result, however
+    many follow it. Text with an exponent goes through a decimal, not a double,
+    so integers above 2^53 stay exact. Values outside the bigint range give null.
     """
-    as_decimal = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("decimal(38,10)"))
-    return as_decimal.try_cast("bigint")
+    whole = F.substring_index(value, ".", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    scaled = value.try_cast("decimal(38,10)").try_cast("bigint")
+    return F.when(value.rlike(DECIMAL_PATTERN), F.when(F.lower(value).contains("e"), scaled).otherwise(plain))
 
 
 def parse_integer(value: Column) -> Column:

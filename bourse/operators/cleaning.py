@@ -194,15 +194,6 @@ def clean_and_merge(
     return merge_companies(clean_prices(prices, observation), companies, companies_observation)
 
 
-def listings_audit(companies: DataFrame) -> DataFrame:
-    """Removed and total company rows, as the ``listings`` row of the audit."""
-    return (
-        companies.select(company_row_is_valid().alias("_valid"))
-        .agg(F.count_if(~F.col("_valid")).alias("removed"), F.count(F.lit(1)).alias("total"))
-        .select(F.lit("listings").alias("dataset"), "removed", "total")
-    )
-
-
 def unlisted_price_tickers(clean: DataFrame, companies: DataFrame) -> DataFrame:
     """Tickers of clean price rows that match no valid company ticker exactly.
 
@@ -210,18 +201,12 @@ def unlisted_price_tickers(clean: DataFrame, companies: DataFrame) -> DataFrame:
     first and last date.
     """
     tickers = clean_listings(companies).select("ticker").distinct()
-    side, small = materialize_side(tickers)
-    if small:
-        side = F.broadcast(side)
-    return (
-        clean.join(side, "ticker", "left_anti")
-        .groupBy("ticker")
-        .agg(
-            F.count(F.lit(1)).alias("price_rows"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
+    traded = clean.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("price_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
     )
+    return traded.join(tickers, "ticker", "left_anti")
 
 
 def duplicate_listings(companies: DataFrame) -> DataFrame:

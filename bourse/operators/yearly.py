@@ -86,6 +86,60 @@ def year_attributes(bars: DataFrame) -> DataFrame:
     )
 
 
+def ticker_year_attributes(bars: DataFrame) -> DataFrame:
+    """``year_attributes`` with how many names and how many (sector, industry) pairs the year's bars have.
+
+    Both counts are 1 when the stock kept its name and industry all year.
+    """
+    return _per_year(
+        bars,
+        ["ticker"],
+        [
+            F.min(F.struct("date", "name", "sector", "industry")).alias("_a"),
+            F.size(F.collect_set("name")).cast("bigint").alias("names"),
+            F.size(F.collect_set(F.struct("sector", "industry"))).cast("bigint").alias("industries"),
+        ],
+        [F.col(f"_a.{c}").alias(c) for c in ("name", "sector", "industry")] + [F.col("names"), F.col("industries")],
+    )
+
+
+def annual_risk(bars: DataFrame) -> DataFrame:
+    """Per (ticker, name, year): trading days, volatility of the daily changes and the deepest fall.
+
+    A day's close is its largest one. Changes from a close of 0 or less don't
+    count. The windows hold the days of one stock and year.
+    """
+    days = bars.groupBy("ticker", "name", year_of(F.col("date")).alias("year"), "date").agg(F.max("close").alias("close"))
+    in_order = Window.partitionBy("ticker", "name", "year").orderBy("date")
+    before = F.lag("close").over(in_order)
+    highest = F.max(F.when(F.col("close") > 0, F.col("close"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    change = lambda earlier: F.when(earlier > 0, (F.col("close") - earlier) / earlier * 100)
+    moves = days.select("ticker", "name", "year", change(before).alias("change"), change(highest).alias("fall"))
+    return moves.groupBy("ticker", "name", "year").agg(
+        F.count(F.lit(1)).cast("int").alias("trading_days"),
+        round2(F.when(F.count("change") > 1, F.stddev_samp("change"))).alias("volatility"),
+        round2(F.least(F.coalesce(F.min("fall"), F.lit(0.0)), F.lit(0.0))).alias("worst_fall"),
+    )
+
+
+def trend_persistence(years: DataFrame) -> DataFrame:
+    """How each fifth of the stocks, by their change of the year before, did in a year.
+
+    ``years`` has the columns of ``annual_trend``. Fifth 1 holds the weakest
+    stocks of the year before and ties share a fifth.
+    """
+    changes = years.where("pct_change is not null").select("ticker", "name", "year", "pct_change")
+    earlier = changes.select("ticker", "name", (F.col("year") + 1).alias("year"), F.col("pct_change").alias("before"))
+    in_year = Window.partitionBy("year")
+    rank, stocks = F.rank().over(in_year.orderBy("before")), F.count(F.lit(1)).over(in_year)
+    fifths = changes.join(earlier, ["ticker", "name", "year"]).withColumn("fifth", (1 + F.floor(5 * (rank - 1) / stocks)).cast("int"))
+    return fifths.groupBy("year", "fifth").agg(
+        F.count(F.lit(1)).alias("stocks"),
+        F.median("pct_change").alias("median_change"),
+        F.count_if(F.col("pct_change") > 0).alias("risers"),
+    )
+
+
 def with_pct_change(years: DataFrame, first: str = "first_close", last: str = "last_close") -> DataFrame:
     """Add ``pct_change`` from a first and a last close column."""
     return years.withColumn("pct_change", pct_change(F.col(first), F.col(last)))

@@ -17,6 +17,21 @@ def annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.annual_trend(read_daily_bars(spark, data_dir))
 
 
+def ticker_year_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and year: the name, sector and industry it began with, and whether they changed."""
+    return yearly.ticker_year_attributes(read_daily_bars(spark, data_dir))
+
+
+def annual_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and year: how much the close varied from day to day, and its deepest fall."""
+    return yearly.annual_risk(read_daily_bars(spark, data_dir))
+
+
+def trend_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the winners of one year keep winning in the next."""
+    return yearly.trend_persistence(yearly.annual_trend(read_daily_bars(spark, data_dir)))
+
+
 def ticker_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, industry and year: first and last close, change and total volume."""
     return yearly.ticker_years(read_daily_bars(spark, data_dir))
@@ -335,3 +350,52 @@ SELECT exchange, CAST(year(date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) A
        CAST(count(DISTINCT ticker) AS BIGINT) AS tickers
 FROM daily_bars GROUP BY ALL
 """
+
+
+TICKER_YEAR_ATTRIBUTES_SQL = """
+SELECT ticker, year, name, sector, industry, names, industries
+FROM (
+    SELECT ticker, year(date) AS year, name, sector, industry,
+        row_number() OVER (
+            PARTITION BY ticker, year(date)
+            ORDER BY date, name NULLS FIRST, sector NULLS FIRST, industry NULLS FIRST
+        ) AS place
+    FROM daily_bars
+)
+JOIN (
+    SELECT ticker, year(date) AS year, count(DISTINCT name) AS names,
+        count(DISTINCT coalesce('s' || sector, '') || '|' || coalesce('i' || industry, '')) AS industries
+    FROM daily_bars GROUP BY ALL
+) USING (ticker, year)
+WHERE place = 1
+"""
+
+ANNUAL_RISK_SQL = """
+WITH days AS (
+    SELECT ticker, name, year(date) AS year, date, max(close) AS close FROM daily_bars GROUP BY ALL
+), moves AS (
+    SELECT ticker, name, year, date, close, lag(close) OVER (PARTITION BY ticker, name, year ORDER BY date) AS before FROM days
+), falls AS (
+    SELECT a.ticker, a.name, a.year, min((b.close - a.close) / a.close * 100) AS fall
+    FROM days a JOIN days b ON a.ticker = b.ticker AND a.name = b.name AND a.year = b.year AND a.date < b.date
+    WHERE a.close > 0 GROUP BY ALL
+)
+SELECT ticker, name, year, count(*)::INT AS trading_days,
+    round(stddev_samp(CASE WHEN before > 0 THEN (close - before) / before * 100 END), 2) AS volatility,
+    round(least(coalesce(any_value(fall), 0), 0), 2) AS worst_fall
+FROM moves LEFT JOIN falls USING (ticker, name, year)
+GROUP BY ticker, name, year
+"""
+
+TREND_PERSISTENCE_SQL = f"""
+WITH trends AS ({ANNUAL_TREND_SQL}), pairs AS (
+    SELECT b.year, b.pct_change, a.pct_change AS before
+    FROM trends a JOIN trends b ON a.ticker = b.ticker AND a.name = b.name AND a.year + 1 = b.year
+    WHERE a.pct_change IS NOT NULL AND b.pct_change IS NOT NULL
+), ranked AS (
+    SELECT *, rank() OVER (PARTITION BY year ORDER BY before) AS place, count(*) OVER (PARTITION BY year) AS n FROM pairs
+)
+SELECT year, (1 + 5 * (place - 1) // n)::INT AS fifth, count(*) AS stocks, median(pct_change) AS median_change,
+    count(*) FILTER (pct_change > 0) AS risers
+FROM ranked GROUP BY ALL
+"""

@@ -9,48 +9,52 @@ against a folder that keeps receiving files, the ``start_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bourse import schemas
 from bourse.session import fresh_folder
-from bourse.sources.tables import read_table
+from bourse.sources.tables import read_table, table_path
 from bourse import streaming
 
-_TREND_GROUP_COLUMNS = [f.name for f in schemas.TREND_GROUPS.fields]
-_INDUSTRY_COLUMNS = [f.name for f in schemas.INDUSTRY_TREND.fields]
-_ANNUAL_COLUMNS = [f.name for f in schemas.ANNUAL_TREND.fields]
+
+def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stream of a parquet table that is a folder of part files or a single file.
+
+    Spark streams a single file only through a pattern that matches it.
+    """
+    path = table_path(data_dir, name)
+    return streaming.read_file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.read_file_stream(spark, data_dir, schemas.BARS, pattern="daily_bars.parquet", max_files_per_trigger=1)
+    return _stream_table(spark, data_dir, "daily_bars", schemas.BARS)
 
 
 def streaming_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per stock and year report kept current by a stream of bars."""
     paths = streaming.StreamPaths(fresh_folder(spark, "streaming-annual-trend"))
     streaming.start_annual_trend(_bars(spark, data_dir), paths, available_now=True).awaitTermination()
-    return streaming.read_report(spark, paths, _ANNUAL_COLUMNS)
+    return streaming.read_report(spark, paths, schemas.ANNUAL_TREND)
 
 
 def streaming_industry_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per industry and year report kept current by a stream of bars."""
     paths = streaming.StreamPaths(fresh_folder(spark, "streaming-industry-trend"))
     streaming.start_industry_trend(_bars(spark, data_dir), paths, available_now=True).awaitTermination()
-    return streaming.read_report(spark, paths, _INDUSTRY_COLUMNS)
+    return streaming.read_report(spark, paths, schemas.INDUSTRY_TREND)
 
 
 def streaming_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive-year trend groups kept current by a stream of bars."""
     paths = streaming.StreamPaths(fresh_folder(spark, "streaming-trend-groups"))
     streaming.start_trend_groups(_bars(spark, data_dir), paths, available_now=True).awaitTermination()
-    return streaming.read_report(spark, paths, _TREND_GROUP_COLUMNS)
+    return streaming.read_report(spark, paths, schemas.TREND_GROUPS)
 
 
 def incremental_clean_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars appended batch by batch from a stream of raw price rows."""
     paths = streaming.StreamPaths(fresh_folder(spark, "incremental-clean-and-merge"))
-    prices = streaming.read_file_stream(
-        spark, data_dir, schemas.RAW_PRICES, pattern="price_rows.parquet", max_files_per_trigger=1
-    )
+    prices = _stream_table(spark, data_dir, "price_rows", schemas.RAW_PRICES)
     companies = read_table(spark, data_dir, "listings")
     streaming.start_incremental_merge(prices, companies, paths, available_now=True).awaitTermination()
-    return streaming.read_report(spark, paths, schemas.BAR_COLUMNS, name="daily_bars")
+    return streaming.read_report(spark, paths, schemas.BARS, name="daily_bars")

@@ -1,9 +1,8 @@
 """The headerless bars file: one comma-separated line per bar, twelve fields.
 
-Lines are split with Spark's CSV parser (``from_csv``): commas inside
-double quotes do not split, a quoted field loses its quotes and a doubled
-quote inside becomes one. A corrupt-record column flags lines with fewer or
-more than twelve fields, which is how malformed lines are recognised.
+Lines are split at commas outside double quotes, wherever in a field the
+quotes stand. A field in quotes loses them and a doubled quote inside becomes
+one. Lines with fewer or more than twelve fields are malformed.
 
 Lines can come from text files or from a parquet table with a ``line``
 column; the parsing is the same.
@@ -11,7 +10,7 @@ column; the parsing is the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schemas
@@ -19,9 +18,8 @@ from bourse.functions.rows import keep_rows
 from bourse.functions.text import decimal_or_null, finite_or_null, parse_decimal, parse_integer, parse_iso_date
 from bourse.session import fresh_folder
 
-_CORRUPT = "_corrupt_record"
-_FIELDS_DDL = ", ".join(f"{c} string" for c in schemas.BAR_COLUMNS) + f", {_CORRUPT} string"
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A comma and the field after it; quoted parts of the field may hold commas.
+_COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 PRICE_FIELDS = ["open", "close", "adj_close", "low", "high"]
 
 
@@ -32,15 +30,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """The twelve fields of each line as text, plus ``_corrupt_record``.
+def _fields(line: Column) -> Column:
+    """The fields of a line as an array of text; an empty field is null."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    in_quotes = lambda field: (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+    unquoted = F.transform(
+        quoted,
+        lambda field: F.when(
+            in_quotes(field), F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        ).otherwise(field),
+    )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
-    ``_corrupt_record`` holds the line when it has fewer or more than twelve
-    fields and is null otherwise. Missing fields are null, fields past the
-    twelfth are ignored and an empty field is null.
-    """
-    parsed = F.from_csv(F.col("line"), _FIELDS_DDL, _CSV_OPTIONS).alias("_f")
-    return lines.select(parsed).select("_f.*")
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Each line split once: the struct ``_f`` of twelve text fields, and whether there are exactly twelve."""
+    split = lines.select(_fields(F.col("line")).alias("_all"))
+    fields = [F.nullif(F.get("_all", F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(schemas.BAR_COLUMNS)]
+    return split.select(F.struct(*fields).alias("_f"), (F.size("_all") == len(fields)).alias("_complete"))
+
+
+def split_fields(lines: DataFrame) -> DataFrame:
+    """The first twelve fields of each line as text; missing and empty fields are null."""
+    return _parsed(lines).select("_f.*")
 
 
 def typed_columns(field=F.col) -> list:
@@ -72,16 +84,11 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     return type_fields(split_fields(lines))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    # One CSV parse per line, kept as a struct that later projections read.
-    return lines.select(F.from_csv(F.col("line"), _FIELDS_DDL, _CSV_OPTIONS).alias("_f"))
-
-
 def drop_malformed_bar_lines(lines: DataFrame) -> DataFrame:
     """Lines with exactly twelve fields, as twelve text columns."""
     parsed = _parsed(lines)
     row = F.struct(*[F.col("_f")[c].alias(c) for c in schemas.BAR_COLUMNS])
-    return keep_rows(parsed, row, F.col("_f")[_CORRUPT].isNull())
+    return keep_rows(parsed, row, F.col("_complete"))
 
 
 def well_typed_bars(lines: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def well_typed_bars(lines: DataFrame) -> DataFrame:
     """
     f = F.col("_f")
     parsed = _parsed(lines).select(
-        f[_CORRUPT].alias("_bad"),
+        "_complete",
         *[decimal_or_null(f[c]).alias(c) if c in PRICE_FIELDS else f[c].alias(c) for c in schemas.BAR_COLUMNS[:6]],
         parse_integer(f["volume"]).alias("volume"),
         parse_iso_date(f["date"]).alias("date"),
@@ -103,7 +110,7 @@ def well_typed_bars(lines: DataFrame) -> DataFrame:
     row = F.struct(
         *[finite_or_null(F.col(c)).alias(c) if c in PRICE_FIELDS else F.col(c) for c in schemas.BAR_COLUMNS]
     )
-    keep = F.col("_bad").isNull()
+    keep = F.col("_complete")
     for c in PRICE_FIELDS:
         keep = keep & (F.abs(F.col(c)) < float("inf"))
     keep = keep & F.col("volume").isNotNull() & F.col("date").isNotNull()

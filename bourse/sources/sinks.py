@@ -36,7 +36,7 @@ def lists_as_json(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+            cols.append(F.to_json(F.col(field.name), {"ignoreNullFields": "false"}).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)

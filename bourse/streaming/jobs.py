@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bourse import schemas
 from bourse.operators import cleaning, industry, trends, yearly
@@ -42,13 +43,16 @@ class StreamPaths:
 
 
 def read_file_stream(
-    spark: SparkSession, source_dir: str, schema, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """An unbounded stream of the parquet files in ``source_dir`` matching ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """An unbounded stream of the parquet files in the folder ``source``, which may also be a pattern of paths.
+
+    By default a micro-batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _start(updates: DataFrame, handler, paths: StreamPaths, available_now: bool, name: str) -> StreamingQuery:
@@ -157,9 +161,7 @@ def start_incremental_merge(
     return writer.start()
 
 
-def read_report(spark: SparkSession, paths: StreamPaths, columns, name: str = "report") -> DataFrame:
-    """The current output table of a streaming job, columns in report order."""
-    df = read_if_exists(spark, paths.table(name))
-    if df is None:
-        raise FileNotFoundError(f"{paths.table(name)} has no data yet")
-    return df.select(*columns)
+def read_report(spark: SparkSession, paths: StreamPaths, schema: StructType, name: str = "report") -> DataFrame:
+    """The current output table of a streaming job; no rows if there was nothing to report yet."""
+    df = read_if_exists(spark, paths.table(name), schema)
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())

@@ -69,8 +69,21 @@ def test_well_typed_bars_match_python_parse(spark, data_dir):
 
 def test_parse_keeps_every_line(spark, data_dir):
     lines = lines_of(data_dir, spark)
-    parsed = bar_lines.parse_bar_lines(lines)
-    assert parsed.count() == lines.count()
+    expected = [typed((split_line(r.line) + [None] * 12)[:12]) for r in lines.collect()]
+    assert spark_rows(bar_lines.parse_bar_lines(lines)) == rows_of(expected)
+
+
+def test_quotes_in_mid_field_and_blank_lines(spark):
+    # Lines made up for the test.
+    rows = [
+        ('AAA,1,2,3,4,5,6,2010-01-04,NYSE,THE "A, B" CO,TECH,SOFTWARE',),
+        ("",),
+        (None,),
+        ('BBB,1,2,3,4,5,6,2010-01-04,NYSE,"OPEN, NEVER CLOSED,TECH,SOFTWARE',),
+    ]
+    lines = spark.createDataFrame(rows, "line string")
+    kept = spark_rows(bar_lines.drop_malformed_bar_lines(lines).select("ticker", "name", "industry"))
+    assert kept == [("AAA", 'THE "A, B" CO', "SOFTWARE")]
 
 
 def test_quotes_commas_and_short_lines(spark):

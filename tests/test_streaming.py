@@ -50,7 +50,7 @@ def test_streaming_annual_trend_equals_batch(spark, small_dir, scratch_dir):
     paths = run_in_two_sittings(
         spark, scratch_dir, parts, lambda s, p: streaming.start_annual_trend(s, p, available_now=True)
     )
-    got = streaming.read_report(spark, paths, [f.name for f in schemas.ANNUAL_TREND.fields])
+    got = streaming.read_report(spark, paths, schemas.ANNUAL_TREND)
     assert spark_rows(got) == spark_rows(yearly.annual_trend(bars))
 
 
@@ -59,7 +59,7 @@ def test_streaming_industry_trend_equals_batch(spark, small_dir, scratch_dir):
     paths = run_in_two_sittings(
         spark, scratch_dir, parts, lambda s, p: streaming.start_industry_trend(s, p, available_now=True)
     )
-    got = streaming.read_report(spark, paths, [f.name for f in schemas.INDUSTRY_TREND.fields])
+    got = streaming.read_report(spark, paths, schemas.INDUSTRY_TREND)
     assert spark_rows(got) == spark_rows(industry.industry_annual_trend(bars))
 
 
@@ -68,7 +68,7 @@ def test_streaming_trend_groups_equal_batch(spark, small_dir, scratch_dir):
     paths = run_in_two_sittings(
         spark, scratch_dir, parts, lambda s, p: streaming.start_trend_groups(s, p, available_now=True)
     )
-    got = streaming.read_report(spark, paths, [f.name for f in schemas.TREND_GROUPS.fields])
+    got = streaming.read_report(spark, paths, schemas.TREND_GROUPS)
     assert spark_rows(got) == spark_rows(trends.consecutive_trend_groups(bars))
 
 
@@ -85,7 +85,7 @@ def test_late_row_moves_a_group(spark, scratch_dir):
     paths = run_in_two_sittings(
         spark, scratch_dir, parts, lambda s, p: streaming.start_trend_groups(s, p, available_now=True)
     )
-    got = streaming.read_report(spark, paths, [f.name for f in schemas.TREND_GROUPS.fields])
+    got = streaming.read_report(spark, paths, schemas.TREND_GROUPS)
     assert got.count() == 0
 
 
@@ -102,7 +102,7 @@ def test_incremental_merge_equals_batch_merge(spark, small_dir, scratch_dir):
     write_file(prices.where(~first), f"{source}/b.parquet")
     stream = streaming.read_file_stream(spark, source, schemas.RAW_PRICES)
     streaming.start_incremental_merge(stream, companies, paths, available_now=True).awaitTermination()
-    got = streaming.read_report(spark, paths, schemas.BAR_COLUMNS, name="daily_bars")
+    got = streaming.read_report(spark, paths, schemas.BARS, name="daily_bars")
     expected = cleaning.clean_and_merge(null_na_tokens(prices), null_na_tokens(companies))
     assert spark_rows(got) == spark_rows(expected)
     audit = spark.read.parquet(paths.table("batch_audit"))
