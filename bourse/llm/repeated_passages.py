@@ -3,9 +3,9 @@
 A full suffix array of a large corpus would have to move every suffix. Here
 only suffixes that can have an equal start elsewhere are sorted:
 
-1. Every string of 100 bytes has an *anchor*, its part of 32 bytes with the
+1. Every string of 100 bytes has an *anchor*, its part of 24 bytes with the
    smallest hash. Equal strings have equal anchors at the same place, and about
-   35 neighbouring strings share one, so anchors are few.
+   40 neighbouring strings share one, so anchors are few.
 2. Only the strings around anchors that occur more than once are cut out, and
    meet by anchor.
 3. There the strings are ordered by deep-shallow sorting. A multikey quicksort
@@ -25,10 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.features import blocks, hash_powers, mix
-from bourse.session import reliable_checkpoint
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 24
 SHALLOW_DEPTH = 24
 SORTED_BYTES = 1 << 23
 
@@ -227,8 +226,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         _pieces, "anchor long, id long, start long, piece binary"
     )
     together = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    spans = reliable_checkpoint(together.mapInArrow(_removed, "id long, start long, end long"))
+    spans = together.mapInArrow(_removed, "id long, start long, end long")
     by_document = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Both joins of the texts are by id within one plan, so Spark moves the texts once.
     joined = source.join(by_document, "id", "left").select("id", "text", "spans")
     kept = joined.mapInArrow(_remaining, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("id", id_col)
