@@ -97,10 +97,11 @@ def run_clean_and_merge(
     observed = {"price_rows": Observation("price_rows"), "listings": Observation("listings")}
     bars = cleaning.clean_and_merge(prices, companies, observed["price_rows"], observed["listings"])
     bars.write.mode(mode).parquet(bars_path)
-    counts = [(name, o.get.get("removed"), o.get.get("total")) for name, o in observed.items()]
-    if any(total is None for _, _, total in counts):
+    if cleaning.clean_listings(companies).isEmpty():
         # Spark skips the scan of the prices when no company is valid, so nothing was observed there.
         counts = [tuple(row) for row in cleaning.cleaning_audit(prices, companies).collect()]
+    else:
+        counts = [(name, int(o.get["removed"]), int(o.get["total"])) for name, o in observed.items()]
     for name, removed, total in counts:
         log.info("cleaning removed %s of %s rows from %s", removed, total, name)
     audit_schema = "dataset string, removed bigint, total bigint"
