@@ -19,7 +19,7 @@ import functools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 300_000
+SLICE_ROWS = 500
 UNKNOWN_PENALTY = 10.0
 
 
@@ -187,6 +188,12 @@ def _list_array(values: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(values), "<i4")))
 
 
+def _in_slices(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` applied to a few rows at a time, so that only their Python objects are in memory."""
+    starts = range(0, max(len(column), 1), SLICE_ROWS)
+    return pa.concat_arrays([convert(column.slice(a, SLICE_ROWS)) for a in starts])
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with a column of the ids of each whole text; a null or empty text has none.
 
@@ -196,7 +203,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(os.fspath(model_file))
         for texts in batches:
-            yield _list_array([codec.encode(t or "") for t in texts.to_pylist()])
+            yield _in_slices(texts, lambda part: _list_array([codec.encode(t or "") for t in part.to_pylist()]))
 
     return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(text_col))
 
@@ -210,7 +217,8 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids",
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(os.fspath(model_file))
+        texts = lambda part: pa.array([codec.decode(i.values.to_numpy()) if i.is_valid else "" for i in part], pa.string())
         for ids in batches:
-            yield pa.array([codec.decode(i.values.to_numpy()) if i.is_valid else "" for i in ids], pa.string())
+            yield _in_slices(ids, texts)
 
     return docs.withColumn(text_col, F.arrow_udf(decode, "string")(ids_col))
