@@ -33,8 +33,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 800_000
 BLOCK_DOCUMENTS = 500
+# Byte-level tokenizers write each byte as a character: printable ones as they are, the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
 OFFSET = np.dtype([("id", "<i8"), ("end", "<i8")])
 
 
@@ -66,10 +69,17 @@ class ChunkedTokenizer:
 
     def __init__(self, tokenizer_file: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        tokenizer, code = Tokenizer.from_file(tokenizer_file), np.dtype(dtype).char
-        self.parts = Remembered(lambda part: array(code, tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
+        self.tokenizer, self.code = Tokenizer.from_file(tokenizer_file), np.dtype(dtype).char
+        self.parts = Remembered(self._encode_part)
         self.words = Remembered(self._after_space)
 
+    def _encode_part(self, part: str) -> bytes:
+        if part.removeprefix(" ").isalpha():  # the pre-tokenizer would leave it whole
+            ids = [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return array(self.code, ids).tobytes()
+
     def _after_space(self, word: str) -> bytes | None:
         """Ids of a word after a space, or None if the text can't be split there."""
         return None if not word or word[0].isspace() or word[-1].isspace() else self._by_parts(" " + word)
