@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 150_000
 SLICE_ROWS = 500
 UNKNOWN_PENALTY = 10.0
 
