@@ -93,7 +93,7 @@ def test_bar_lines_parse_once(spark, small_dir):
 
     lines = bar_lines.read_lines(spark, f"{small_dir}/bar_lines.parquet")
     text = plan_text(bar_lines.well_typed_bars(lines))
-    assert text.count("from_csv(") == 1
+    assert text.count("regexp_extract_all(") == 1 and text.count("split(line") == 1
 
 
 @pytest.mark.parametrize(
