@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.numeric import pct_change, round2
+from bourse.operators.joins import join_measured
 from bourse.operators.yearly import ticker_years
+from bourse.session import materialize
 
 INDUSTRY_KEY = ["sector", "industry", "year"]
 SECTOR_KEY = ["sector", "year"]
@@ -152,42 +154,29 @@ def industry_annual_trend_all_ties(bars: DataFrame) -> DataFrame:
     One row per group and (gainer, most traded) pair. A group whose changes
     are all null keeps its most traded stocks with a null gainer.
 
-    A window over each group's ticker-years gives the group totals and
-    maxima; an aggregate on the same partitioning then collects only the
-    tickers that equal a maximum, so the pairs come out without a join or a
-    further shuffle. The group key is a struct so that null sectors and
-    industries form their own group.
+    The ticker-years are written once. Their totals and maxima per group are
+    aggregated and joined back, which leaves only the leading tickers to be
+    collected, so a group with very many stocks never gathers in one task.
     """
-    years = ticker_years(bars).withColumn("_group", F.struct(*INDUSTRY_KEY))
-    w = Window.partitionBy("_group")
-    scored = years.select(
-        "_group",
-        "ticker",
-        "pct_change",
-        "total_volume",
-        F.sum("first_close").over(w).alias("_sum_first"),
-        F.sum("last_close").over(w).alias("_sum_last"),
-        F.max("pct_change").over(w).alias("_max_pct"),
-        F.max("total_volume").over(w).alias("_max_volume"),
+    years = materialize(ticker_years(bars), "ticker-years")
+    totals = years.groupBy(*[F.col(c).alias(f"_{c}") for c in INDUSTRY_KEY]).agg(
+        pct_change(F.sum("first_close"), F.sum("last_close")).alias("industry_pct_change"),
+        F.max("pct_change").alias("_max_pct"),
+        F.max("total_volume").alias("_max_volume"),
     )
-    gainer = F.when(F.col("pct_change") == F.col("_max_pct"), F.struct("ticker", "pct_change"))
-    traded = F.when(F.col("total_volume") == F.col("_max_volume"), F.struct("ticker", "total_volume"))
-    grouped = scored.groupBy("_group").agg(
-        F.max("_sum_first").alias("_sum_first"),
-        F.max("_sum_last").alias("_sum_last"),
-        F.collect_list(gainer).alias("_gainers"),
-        F.collect_list(traded).alias("_traded"),
+    same_group = F.expr("sector <=> _sector AND industry <=> _industry AND year = _year")
+    gains_most, trades_most = F.col("pct_change") == F.col("_max_pct"), F.col("total_volume") == F.col("_max_volume")
+    leaders = join_measured(years, totals, same_group).where(gains_most | trades_most)
+    grouped = leaders.groupBy(*INDUSTRY_KEY).agg(
+        F.first("industry_pct_change").alias("industry_pct_change"),
+        F.collect_list(F.when(gains_most, F.struct("ticker", "pct_change"))).alias("_gainers"),
+        F.collect_list(F.when(trades_most, F.struct("ticker", "total_volume"))).alias("_traded"),
     )
     return (
-        grouped.select(
-            "_group",
-            pct_change(F.col("_sum_first"), F.col("_sum_last")).alias("industry_pct_change"),
-            F.explode_outer("_gainers").alias("_g"),
-            "_traded",
-        )
-        .select("*", F.explode("_traded").alias("_t"))
+        grouped.withColumn("_g", F.explode_outer("_gainers"))
+        .withColumn("_t", F.explode("_traded"))
         .select(
-            *[F.col(f"_group.{c}").alias(c) for c in INDUSTRY_KEY],
+            *INDUSTRY_KEY,
             "industry_pct_change",
             F.col("_g.ticker").alias("top_gainer"),
             (F.col("_g.pct_change") + F.lit(0.0)).alias("top_gain_pct"),

@@ -129,11 +129,10 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
     maximal when a key one year longer has as many members, which is an
     equi-join from each longer key to its two shorter parents.
 
-    The per-company spans (a few rows per company) are written to the
-    shared folder, since three branches read them: the bars are aggregated
-    once, and the branches start from the small written table.
+    The groups are written to the shared folder, so spans are expanded and
+    members gathered once; the parents read only the keys and sizes.
     """
-    segments = materialize(trend_segments(yearly_trends(bars, since)), "trend-spans")
+    segments = trend_segments(yearly_trends(bars, since))
     n = F.size("trends")
     spans = (
         segments.where(n >= min_years)
@@ -157,6 +156,7 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
         .withColumn("_n", F.size("_members"))
         .where(F.col("_n") >= 2)
     )
+    groups = materialize(groups, "trend-groups")
     longer = groups.where(F.col("end_year") - F.col("start_year") + 1 > min_years)
     # The parent without the first year and the parent without the last year.
     parents = longer.select(

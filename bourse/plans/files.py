@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourse import schemas
 from bourse.operators import industry, ordering, trends, yearly
-from bourse.session import fresh_folder, materialize
+from bourse.session import fresh_folder
 from bourse.sources import bar_lines, sinks
 from bourse.sources.tables import read_daily_bars, table_path
 
@@ -160,12 +160,12 @@ def stage_bars_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each run stages under a name of its own, so it saves once and drops
     only its own table; ``sinks.stage_table`` skips the save for a table that
-    already exists. The rows read back are written to the shared folder
-    before the table is dropped, so the returned DataFrame outlives the table.
+    already exists. The table's files lie in the shared folder and stay there,
+    so the returned DataFrame outlives the table.
     """
-    name = staged_table_name()
-    with sinks.staged_table(read_daily_bars(spark, data_dir), name) as staged:
-        return materialize(staged, "staged-rows")
+    path = fresh_folder(spark, "staged-bars")
+    with sinks.staged_table(read_daily_bars(spark, data_dir), staged_table_name(), path=path) as staged:
+        return staged
 
 
 # Expected-result SQL (DuckDB dialect): writing bars to CSV or to a catalog table

@@ -89,15 +89,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def stage_table(df: DataFrame, name: str, mode: str = "ignore") -> DataFrame:
-    """Save ``df`` as a managed catalog table and read it back by name.
+def stage_table(df: DataFrame, name: str, mode: str = "ignore", path: str | None = None) -> DataFrame:
+    """Save ``df`` as a catalog table and read it back by name.
+
+    The table is managed by the catalog unless ``path`` names a folder for its
+    files; those outlive the table.
 
     With the default ``mode="ignore"`` saving is skipped when the table
     already exists, so a rerun adds nothing twice; ``"append"`` adds the rows
     to an existing table.
     """
     spark = df.sparkSession
-    df.write.mode(mode).saveAsTable(name)
+    df.write.mode(mode).saveAsTable(name, **({"path": path} if path else {}))
     return spark.table(name)
 
 
@@ -106,16 +109,17 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 @contextmanager
-def staged_table(df: DataFrame, name: str, mode: str = "ignore"):
+def staged_table(df: DataFrame, name: str, mode: str = "ignore", path: str | None = None):
     """Context manager: the staged table's rows inside, the table dropped on exit.
 
     Only a table this call created is dropped; a table that already existed
-    is read (and appended to with ``mode="append"``) but left in place.
+    is read (and appended to with ``mode="append"``) but left in place. With a
+    ``path``, the rows can still be read after the table is dropped.
     """
     spark = df.sparkSession
     created = not table_exists(spark, name)
     try:
-        yield stage_table(df, name, mode)
+        yield stage_table(df, name, mode, path)
     finally:
         if created:
             drop_table(spark, name)

@@ -20,6 +20,18 @@ def test_all_ties_gives_every_pair(spark):
     assert all_ties.count() == 7
 
 
+def test_ties_in_a_very_large_group_without_an_industry(spark):
+    """2,000 stocks without an industry: every tenth gains most, and two trade most."""
+    rows = []
+    for i in range(2000):
+        last, volume = (12 if i % 10 == 0 else 11), (900 if i in (5, 7) else 100)
+        rows += [bar(f"T{i:04d}", price, day, volume, sector=None, industry=None) for price, day in ((10, "2010-01-04"), (last, "2010-12-30"))]
+    found = industry.industry_annual_trend_all_ties(bars_df(spark, rows))
+    expected = {(f"T{g:04d}", 20.0, t, 1800) for g in range(0, 2000, 10) for t in ("T0005", "T0007")}
+    got = [tuple(r) for r in found.select("top_gainer", "top_gain_pct", "most_traded", "most_traded_volume").collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_first_pick_is_one_of_the_ties(spark, data_dir):
     bars = spark.read.parquet(f"{data_dir}/daily_bars.parquet")
     first = set(spark_rows(industry.industry_annual_trend(bars)))

@@ -56,6 +56,15 @@ def test_top_gainers_limit_each_year_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text
 
 
+def test_tied_leaders_need_no_window_over_an_industry(spark, small_dir):
+    assert "Window" not in plan_text(reports.industry_annual_trend_all_ties(spark, small_dir))
+
+
+def test_trend_runs_expand_their_spans_once(spark, small_dir):
+    """The groups are read from the written table, so no span is expanded again."""
+    assert "explode(sequence" not in plan_text(reports.maximal_trend_runs(spark, small_dir))
+
+
 def test_cleaning_parses_in_one_stage(spark, small_dir):
     text = plan_text(raw.clean_prices(spark, small_dir))
     assert "Exchange" not in text
