@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bourse.functions.numeric import pct_change, round2
 from bourse.operators.joins import join_measured
 from bourse.operators.yearly import ticker_years
-from bourse.session import materialize
+from bourse.session import reliable_checkpoint
 
 INDUSTRY_KEY = ["sector", "industry", "year"]
 SECTOR_KEY = ["sector", "year"]
@@ -158,7 +158,7 @@ def industry_annual_trend_all_ties(bars: DataFrame) -> DataFrame:
     aggregated and joined back, which leaves only the leading tickers to be
     collected, so a group with very many stocks never gathers in one task.
     """
-    years = materialize(ticker_years(bars), "ticker-years")
+    years = reliable_checkpoint(ticker_years(bars))
     totals = years.groupBy(*[F.col(c).alias(f"_{c}") for c in INDUSTRY_KEY]).agg(
         pct_change(F.sum("first_close"), F.sum("last_close")).alias("industry_pct_change"),
         F.max("pct_change").alias("_max_pct"),

@@ -1,8 +1,7 @@
 """Joins of a large table with a side whose size is not known in advance.
 
-The side is written once as a parquet table under the shared checkpoint
-folder, which also cuts its lineage, and its size is observed during that
-same write. It is broadcast only when it fits the session's
+The side is checkpointed to the shared folder, which also cuts its lineage, and
+its size is observed during that same job. It is broadcast only when it fits the session's
 ``spark.sql.autoBroadcastJoinThreshold``; otherwise the join is a shuffle
 join and adaptive execution splits skewed keys on the large side.
 """
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bourse.session import fresh_folder
+from bourse.session import reliable_checkpoint
 
 _FIXED_WIDTH = 8  # bytes per non-string field, a generous bound for numbers and dates
 
@@ -47,18 +46,15 @@ def _bytes_from(df: DataFrame, stats: dict) -> int:
 
 
 def materialize_side(side: DataFrame) -> tuple[DataFrame, bool]:
-    """Write ``side`` to the shared folder and say whether it is small enough to broadcast.
+    """Checkpoint ``side`` and say whether it is small enough to broadcast.
 
-    The size is observed while the table is written, so materializing and
-    measuring is one job.
+    The size is observed while the rows are written, so materializing and
+    measuring is one job. Spark removes the files once the join is no longer used.
     """
-    spark = side.sparkSession
-    path = fresh_folder(spark, "join-side")
     observed = Observation("side_size")
-    side.observe(observed, *_size_aggregates(side)).write.parquet(path)
-    size = _bytes_from(side, observed.get)
-    limit = broadcast_limit(spark)
-    return spark.read.schema(side.schema).parquet(path), limit >= 0 and size <= limit
+    written = reliable_checkpoint(side.observe(observed, *_size_aggregates(side)))
+    limit = broadcast_limit(side.sparkSession)
+    return written, limit >= 0 and _bytes_from(side, observed.get) <= limit
 
 
 def join_measured(large: DataFrame, side: DataFrame, on, how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.numeric import whole_trend
 from bourse.operators.yearly import annual_trend
-from bourse.session import materialize
+from bourse.session import reliable_checkpoint
 
 COMPANY = ["ticker", "name"]
 
@@ -129,8 +129,7 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
     maximal when a key one year longer has as many members, which is an
     equi-join from each longer key to its two shorter parents.
 
-    The groups are written to the shared folder, so spans are expanded and
-    members gathered once; the parents read only the keys and sizes.
+    The groups are checkpointed, so spans are expanded and members gathered once.
     """
     segments = trend_segments(yearly_trends(bars, since))
     n = F.size("trends")
@@ -156,7 +155,7 @@ def maximal_trend_runs(bars: DataFrame, since: int = 2000, min_years: int = 3) -
         .withColumn("_n", F.size("_members"))
         .where(F.col("_n") >= 2)
     )
-    groups = materialize(groups, "trend-groups")
+    groups = reliable_checkpoint(groups)
     longer = groups.where(F.col("end_year") - F.col("start_year") + 1 > min_years)
     # The parent without the first year and the parent without the last year.
     parents = longer.select(

@@ -79,8 +79,8 @@ def materialize(df, purpose: str = "materialized"):
 
     Cuts the lineage in one job: later actions read the written files, which
     survive the loss of the executors that computed them (unlike a cache or
-    a local checkpoint), and the input is computed once (an eager
-    ``checkpoint()`` computes it a second time to write its files).
+    a local checkpoint). The folder stays after the job, so its results can be
+    looked at; tables that only the job itself needs take ``reliable_checkpoint``.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
@@ -91,10 +91,9 @@ def materialize(df, purpose: str = "materialized"):
 def reliable_checkpoint(df):
     """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
 
-    Unlike ``materialize``, the files belong to Spark, which removes them
-    once unused when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is
-    on; long-running streams use it so that per-batch files do not pile up.
-    The input is computed twice, so it suits small inputs.
+    The input is computed once. Unlike ``materialize``, the files belong to
+    Spark, which removes them once the result is no longer used when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

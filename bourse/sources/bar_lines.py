@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from bourse import schemas
 from bourse.functions.rows import keep_rows
 from bourse.functions.text import decimal_or_null, finite_or_null, parse_decimal, parse_integer, parse_iso_date
-from bourse.session import fresh_folder
 
 # A comma and the field after it; quoted parts of the field may hold commas.
 _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 PRICE_FIELDS = ["open", "close", "adj_close", "low", "high"]
+# Types a column can be guessed to have besides text, narrowest first.
+GUESSED_TYPES = ["int", "bigint", "double", "date", "timestamp"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -131,17 +132,16 @@ def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bars_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless bar files with inferred types, naming columns by position.
+    """Read headerless bars with types guessed from the data, naming columns by position.
 
-    Inference costs an extra pass over the data. When ``path`` is a parquet
-    table of lines, the lines are first written as text to a fresh folder
-    under the shared checkpoint root, since the CSV reader infers types from
-    files.
+    A column gets the first of ``GUESSED_TYPES`` that every field with a value
+    can be cast to, else it stays text; one without any value is text too. One
+    aggregation over the lines finds the types of all columns.
     """
-    source = path
-    if path.rstrip("/").endswith(".parquet"):
-        source = fresh_folder(spark, "bar-lines-text")
-        read_lines(spark, path).write.text(source)
-    df = spark.read.option("header", False).option("inferSchema", True).option("escape", '"').csv(source)
-    names = list(schemas.BAR_COLUMNS) + [f"_c{i}" for i in range(len(schemas.BAR_COLUMNS), len(df.columns))]
-    return df.toDF(*names[: len(df.columns)])
+    fields = split_fields(read_lines(spark, path))
+    fits = [
+        (F.count(F.col(c)) == F.count(F.col(c).try_cast(t))).alias(f"{c} {t}") for c in fields.columns for t in GUESSED_TYPES
+    ]
+    found = fields.agg(*fits, *[F.count(c).alias(c) for c in fields.columns]).first()
+    types = {c: next((t for t in GUESSED_TYPES if found[c] and found[f"{c} {t}"]), "string") for c in fields.columns}
+    return fields.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])

@@ -113,3 +113,12 @@ def test_inferred_reader_names_columns_by_position(spark, data_dir, scratch_dir)
     assert dict(df.dtypes)["close"] == "double"
     assert df.count() == lines_of(data_dir, spark).count()
     assert df.where(F.col("ticker").isNull()).count() == 0
+
+
+def test_inferred_types_fit_every_value(spark, scratch_dir):
+    rows = [("A,1,2.5,3,4,5,300,2010-01-04,X,7,,",), ("B,2,,3,4,x,3000000000,2010-01-05,X,eight,,",)]
+    spark.createDataFrame(rows, "line string").write.parquet(f"{scratch_dir}/lines.parquet")
+    df = bar_lines.read_bars_inferred(spark, f"{scratch_dir}/lines.parquet")
+    assert [t for _, t in df.dtypes] == [
+        "string", "int", "double", "int", "int", "string", "bigint", "date", "string", "string", "string", "string"]
+    assert {(r.ticker, r.close, r.volume) for r in df.collect()} == {("A", 2.5, 300), ("B", None, 3_000_000_000)}
