@@ -22,6 +22,7 @@ from bourse.llm.features import blocks, letter_ngrams
 
 NGRAM = 4
 PROFILE_SIZE = 4000
+PROFILE_PARTS = 16
 SLOTS = 1 << 17
 PROBES = 3
 MAX_LANGUAGES = 64
@@ -93,8 +94,10 @@ def fit_language_filters(docs: DataFrame, text_col: str = "text", lang_col: str
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counted = labelled.mapInArrow(_count_ngrams, "lang string, gram long, n long")
     counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    profiles = counted.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= PROFILE_SIZE)
+    profiles = counted.withColumn("part", F.pmod("gram", F.lit(PROFILE_PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # the most frequent of each part first, so no task sorts a whole language
+        by_frequency = Window.partitionBy(*group).orderBy(F.desc("n"), "gram")
+        profiles = profiles.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= PROFILE_SIZE)
     rows = profiles.select("lang", "gram").toPandas()
     languages = sorted(rows["lang"].unique())
     if len(languages) > MAX_LANGUAGES:
