@@ -171,7 +171,9 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame, text_col: str = "text", l
     fitted on about ``FIT_DOCUMENTS`` of them.
     """
     letters = fit_letter_model(docs, text_col)
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    # One condition per column: where the labels come from a join, Spark can count them without moving the texts.
+    rows = rows.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
     total = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic_share = (total.get(1, 0) + 1) / (sum(total.values()) + 2)
     counted = rows.mapInArrow(_count_documents(letters), "slot long, toxic int, other int")
