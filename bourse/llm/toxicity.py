@@ -33,7 +33,11 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
 FILLERS = "-_.*~'^"
-DISGUISED = re.compile(r"[^\W\d_][" + re.escape("".join(LOOKALIKES) + FILLERS) + r"]+[^\W\d_]|(\w)\1\1|^[0-9@$!]+[^\W\d_]")
+DISGUISED = re.compile(
+    "[" + re.escape("".join(LOOKALIKES)) + r"]|[^\W\d_][" + re.escape(FILLERS) + r"]+[^\W\d_]|(\w)\1"
+)
+REPEATED = re.compile(r"(.)\1+")
+LONG_RUN = re.compile(r"(.)\1{2,}")
 SPACED_LETTERS = re.compile(r"(?<!\w)[^\W\d_](?:[ .*_-]{1,2}[\w@$!](?!\w)){3,}")
 
 TRIGRAMS_KEPT = 100_000
@@ -58,30 +62,76 @@ class LetterModel:
             after[trigram[:2]] += n
         return after
 
-    def log_probability(self, before: str, letter: str) -> float:
-        return math.log((self.counts.get(before + letter, 0) + 0.01) / (self._after.get(before, 0) + 1.0))
+    @functools.cached_property
+    def log_probabilities(self) -> "LogProbabilities":
+        return LogProbabilities(self.counts, self._after)
+
+    @functools.cached_property
+    def runs(self) -> "Runs":
+        return Runs(self.log_probabilities)
+
+
+class LogProbabilities(dict):
+    """Maps a trigram to the log-probability of its last letter after the other two; computed once each."""
+
+    def __init__(self, counts: dict[str, int], after: dict[str, int]):
+        super().__init__()
+        self.counts, self.after = counts, after
+
+    def __missing__(self, trigram: str) -> float:
+        self[trigram] = found = math.log((self.counts.get(trigram, 0) + 0.01) / (self.after.get(trigram[:2], 0) + 1.0))
+        return found
+
 
+class Runs(dict):
+    """Maps a run of one letter, with its neighbours, to the likeliest number of letters to keep.
 
-def restore_word(word: str, model: LetterModel) -> str:
+    One letter after the run, all paths of the search have the same last two
+    letters. So in a word of plain letters each run is decided by itself.
+    """
+
+    def __init__(self, log_probabilities: LogProbabilities):
+        super().__init__()
+        self.log_probabilities = log_probabilities
+
+    def __missing__(self, found: str) -> int:
+        def score(kept: int) -> float:
+            text = found[0] + found[1] * kept + found[-1]
+            return sum(self.log_probabilities[text[i : i + 3]] for i in range(len(text) - 2)) - 1.5 * (len(found) - 2 - kept)
+
+        # From the third letter on, each further one adds the same: all or three.
+        self[found] = best = max(sorted({1, 2, min(3, len(found) - 2), len(found) - 2}), key=score)
+        return best
+
+    def shorten(self, word: str) -> str:
+        padded = f" {word} "
+        return REPEATED.sub(lambda m: m[1] * self[padded[m.start() : m.end() + 2]], word)
+
+
+def restore_word(word: str, model: LetterModel, drop_repeats: bool = True) -> str:
     """The most likely word behind ``word``, by a Viterbi search over what its characters may stand for.
 
     A state is the last two letters. A character is a letter, a sign for one, or
-    is dropped: signs that only fill gaps, and repetitions of the character before.
+    is dropped: signs that only fill gaps and, with ``drop_repeats``, repetitions
+    of the character before.
     """
-    paths = {"  ": (0.0, "")}
-    for i, char in enumerate(word.lower()):
-        repeats = i > 0 and char == word[i - 1].lower()
+    log_probabilities = model.log_probabilities
+    paths, before = {"  ": (0.0, "")}, ""
+    for char in word.lower():
+        repeats = drop_repeats and char == before
         letters = [(char, 0.0)] if char.isalpha() else [(c, -1.0) for c in LOOKALIKES.get(char, "")]
+        dropped = repeats or not letters or char in FILLERS
+        before = char
         following: dict[str, tuple[float, str]] = {}
         for state, (score, text) in paths.items():
-            steps = [(state[1] + c, score + cost + model.log_probability(state, c), text + c) for c, cost in letters]
-            if repeats or not letters or char in FILLERS:
-                steps.append((state, score - 1.5, text))
-            for after, total, longer in steps:
+            for c, cost in letters:
+                after, total = state[1] + c, score + cost + log_probabilities[state + c]
                 if after not in following or total > following[after][0]:
-                    following[after] = total, longer
+                    following[after] = total, text + c
+            if dropped and (state not in following or score - 1.5 > following[state][0]):
+                following[state] = score - 1.5, text
         paths = following
-    return max((score + model.log_probability(state, " "), text) for state, (score, text) in paths.items())[1]
+    return max((score + log_probabilities[state + " "], text) for state, (score, text) in paths.items())[1]
 
 
 class Restorer(dict):
@@ -94,10 +144,21 @@ class Restorer(dict):
     def __missing__(self, word: str) -> str:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        inner = word.strip(".,;:?\"'()*_-")
-        self[word] = restored = restore_word(inner, self.model) if DISGUISED.search(inner) else ""
+        outer = word.lower().strip(".,;:?\"')*_-")
+        if outer.isalpha():
+            found = self._readings(outer)
+        else:  # an opening bracket or an exclamation mark may be a letter or punctuation: both are tried
+            found = [r for inner in {outer: 0, outer.strip("(!"): 0} if DISGUISED.search(inner) for r in self._readings(inner)]
+        self[word] = restored = " ".join(r for r in dict.fromkeys(found) if r != outer)
         return restored
 
+    def _readings(self, word: str) -> list[str]:
+        """The likeliest word, and the likeliest one that keeps double letters: "a$$" is not only "as"."""
+        if word.isalpha():
+            shortened = self.model.runs.shorten(word)
+            return [shortened, LONG_RUN.sub(r"\1\1", word)] if shortened != word else []
+        return [restore_word(word, self.model), restore_word(LONG_RUN.sub(r"\1\1", word), self.model, drop_repeats=False)]
+
     def reveal(self, text: str) -> str:
         """``text`` followed by its disguised words in plain spelling."""
         found = [word for word in map(self.__getitem__, text.split()) if word]

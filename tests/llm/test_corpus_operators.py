@@ -19,7 +19,7 @@ from bourse.llm.pseudonyms import permute_characters, permute_number, pseudonymi
 from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.repeated_passages import remove_repeated_passages
 from bourse.llm.token_files import read_token_files, write_token_files
-from bourse.llm.toxicity import LetterModel, fit_toxicity, restore_word, score_toxicity
+from bourse.llm.toxicity import LetterModel, Restorer, fit_toxicity, restore_word, score_toxicity
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -186,6 +186,22 @@ def test_restored_spelling():
     assert [restore_word(w, LetterModel(counts)) for w in ("1d10t", "idiooot", "p@55", "")] == ["idiot", "idiot", "pass", ""]
 
 
+def test_disguises_anywhere_in_a_word():
+    # Insults in spellings made up for the test.
+    plain = ["stupid", "trash", "idiot", "shit", "ass", "as", "clown"]
+    counts = {t: 50 for w in plain for t in (f"  {w} "[i : i + 3] for i in range(len(w) + 1))}
+    restorer = Restorer(LetterModel(counts))
+    spellings = {"stuupid": "stupid", "trrash": "trash", "iddiot": "idiot", "shi7": "shit", "a$$": "ass", "a$$!": "ass"}
+    spellings |= {"|diot": "idiot", "+rash": "trash", "(lown": "clown", "(1diot)": "idiot", "asssss": "ass", "STUUPID,": "stupid"}
+    assert {word: plain for word, plain in spellings.items() if plain not in restorer[word].split()} == {}
+
+
+def test_runs_of_letters_are_shortened_as_by_the_search():
+    model = LetterModel({t: 9 + i for i, t in enumerate(map("".join, itertools.product("ab ", repeat=3))) if i % 4})
+    for word in map("".join, itertools.product("ab", repeat=7)):
+        assert model.runs.shorten(word) == restore_word(word, model)
+
+
 def luhn(digits):
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
 
