@@ -42,7 +42,7 @@ SPACED_LETTERS = re.compile(r"(?<!\w)[^\W\d_](?:[ .*_-]{1,2}[\w@$!](?!\w)){3,}")
 
 TRIGRAMS_KEPT = 100_000
 PREFIXES = (None, 4, 5)
-SLOTS = 1 << 20
+COUNTED_AT_ONCE = 1 << 21
 PRIOR_DOCUMENTS = 10.0
 STRONG_WEIGHT = 3.0
 FIT_DOCUMENTS = 20_000
@@ -166,26 +166,41 @@ class Restorer(dict):
         return " ".join([text, *found, *(restore_word(run, self.model) for run in spaced)])
 
 
+@dataclass(frozen=True)
+class WordWeights:
+    """Weights of words and beginnings of words, by their 64-bit hashes in ascending order."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The weight of each hash; 0 for a word without one."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes))
+        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[places] == hashes, self.weights[places], 0.0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     letters: LetterModel
-    word_weights: np.ndarray
+    word_weights: WordWeights
     evidence_weights: np.ndarray
 
     def score(self, revealed: list[str]) -> np.ndarray:
         return sigmoid(with_constant(_evidence(revealed, self.word_weights)) @ self.evidence_weights)
 
 
-def _slots(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-    """For whole words and each length of prefix, the slot of every word; and where each text starts."""
+def _hashes(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For whole words and each length of prefix, the hash of every word; and where each text starts."""
     found = [word_hashes(texts, prefix) for prefix in PREFIXES]
-    return [((hashes + np.uint64(i)) % np.uint64(SLOTS)).astype(np.int64) for i, (hashes, _) in enumerate(found)], found[0][1]
+    return [hashes + np.uint64(i) for i, (hashes, _) in enumerate(found)], found[0][1]
 
 
-def _evidence(texts: list[str], word_weights: np.ndarray) -> np.ndarray:
+def _evidence(texts: list[str], word_weights: WordWeights) -> np.ndarray:
     """Per text: the greatest weight of a word, and the logarithm of the number of strong words."""
-    slots, starts = _slots(texts)
-    weights = np.append(np.max([word_weights[s] for s in slots], axis=0), 0.0)
+    hashes, starts = _hashes(texts)
+    weights = np.append(np.max([word_weights.of(h) for h in hashes], axis=0), 0.0)
     full = np.diff(starts) > 0
     greatest = np.where(full, np.maximum.reduceat(weights, starts[:-1]), 0.0)
     strong = np.where(full, np.add.reduceat((weights > STRONG_WEIGHT).astype(float), starts[:-1]), 0.0)
@@ -209,17 +224,28 @@ def fit_letter_model(docs: DataFrame, text_col: str = "text") -> LetterModel:
 
 
 def _count_documents(letters: LetterModel):
-    """Per slot, the number of toxic and of other documents of the partition that have a word in it."""
+    """Per word hash, the number of toxic and of other documents that have the word, summed over many documents."""
+
+    def summed(found: list[np.ndarray], toxic: list[int]) -> Iterator[pa.RecordBatch]:
+        hashes, places = np.unique(np.concatenate(found), return_inverse=True)
+        documents = np.bincount(places, minlength=len(hashes))
+        of_toxic = np.bincount(places, np.repeat(toxic, [len(f) for f in found]), len(hashes)).astype(np.int64)
+        batch = pa.record_batch([hashes.view(np.int64), of_toxic, documents - of_toxic], ["word", "toxic", "other"])
+        for a in range(0, len(hashes), 50_000):
+            yield batch.slice(a, 50_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, counts = Restorer(letters), np.zeros((2, SLOTS), np.int32)
+        restorer, found, labels, size = Restorer(letters), [], [], 0
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[int(toxic), np.unique(np.concatenate(_slots([restorer.reveal(text)])[0]))] += 1
-        slots = np.flatnonzero(counts.sum(axis=0))
-        for a in range(0, len(slots), 50_000):
-            part = slots[a : a + 50_000]
-            yield pa.record_batch([part, counts[1, part], counts[0, part]], ["slot", "toxic", "other"])
+                found.append(np.unique(np.concatenate(_hashes([restorer.reveal(text)])[0])))
+                labels.append(int(toxic))
+                size += len(found[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield from summed(found, labels)
+                    found, labels, size = [], [], 0
+        if found:
+            yield from summed(found, labels)
 
     return run
 
@@ -237,13 +263,15 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame, text_col: str = "text", l
     rows = rows.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
     total = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic_share = (total.get(1, 0) + 1) / (sum(total.values()) + 2)
-    counted = rows.mapInArrow(_count_documents(letters), "slot long, toxic int, other int")
-    counted = counted.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    table = counted.where("toxic > 2").toPandas()  # SLOTS rows at most
-    word_weights = np.zeros(SLOTS, np.float32)
+    counted = rows.mapInArrow(_count_documents(letters), "word long, toxic long, other long")
+    counted = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # Only words that are more frequent in toxic texts have a weight.
+    table = counted.where((F.col("toxic") > 2) & (F.col("toxic") > toxic_share * (F.col("toxic") + F.col("other")))).toPandas()
     share = (table["toxic"] + PRIOR_DOCUMENTS * toxic_share) / (table["toxic"] + table["other"] + PRIOR_DOCUMENTS)
     odds = np.log(share / (1 - share)) - math.log(toxic_share / (1 - toxic_share))
-    word_weights[table["slot"].to_numpy(np.int64)] = np.maximum(odds, 0)
+    hashes = table["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    word_weights = WordWeights(hashes[order], odds.to_numpy(np.float32)[order])
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(letters)

@@ -181,6 +181,15 @@ def test_toxicity_of_disguised_words(spark):
     assert [found[i]["predicted"] for i in range(7)] == [1, 0, 1, 1, 0, 0, 1]
 
 
+def test_long_clean_text_is_not_toxic(spark):
+    # Made-up labels: "zorg" stands for an insult. The long text has a million different words.
+    texts = [prose(i, 40) + (" zorg" if i % 4 == 0 else "") for i in range(200)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs.select("text", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")), docs)
+    long_text = " ".join(map("".join, itertools.product("abdefhiklmnoprtu", repeat=5)))
+    assert model.score([long_text])[0] < 0.01 and model.score([long_text + " zorg"])[0] > 0.5
+
+
 def test_restored_spelling():
     counts = {t: 50 for w in ["  idiot ", "  pass "] for t in (w[i : i + 3] for i in range(len(w) - 2))}
     assert [restore_word(w, LetterModel(counts)) for w in ("1d10t", "idiooot", "p@55", "")] == ["idiot", "idiot", "pass", ""]
