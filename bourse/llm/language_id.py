@@ -27,6 +27,7 @@ SLOTS = 1 << 17
 PROBES = 3
 MAX_LANGUAGES = 64
 UNDETERMINED = "und"
+CLEAR_EVIDENCE = 500  # different n-grams; a text of a known language would share some, even if few of its n-grams are kept
 
 
 @dataclass(frozen=True)
@@ -140,6 +141,31 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, id_col: str = "d
     return rows.mapInArrow(predict, f"`{id_col}` {id_type}, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with a letter in the text, but for texts that are clearly in none of the languages.
+
+    That takes ``CLEAR_EVIDENCE`` different n-grams of which no language holds
+    more than by chance. Shorter texts stay, and so do all texts with letters if
+    there are no languages. Each row is decided by its own text.
+    """
+    place = docs.columns.index(text_col)
+
+    def known(texts: list[str]) -> np.ndarray:
+        kept = np.array([any(map(str.isalpha, t)) for t in texts], bool)
+        if filters.languages:
+            for i in np.flatnonzero(kept & (filters.shares(texts).max(axis=1) == 0)):
+                kept[i] = len(np.unique(letter_ngrams([texts[i]], filters.ngram)[0])) < CLEAR_EVIDENCE
+        return kept
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column(place).to_pylist()]
+            for a, b in blocks(texts):
+                yield batch.slice(a, b - a).filter(pa.array(known(texts[a:b])))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def hash_fold(id_column: Column, folds: int) -> Column:
     """A fixed fold from 0 to ``folds`` - 1 for each id."""
     return F.crc32(id_column.cast("string").cast("binary")) % folds

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.jobs import vocabulary_file
-from bourse.llm.language_id import UNDETERMINED, fit_language_filters, predict_language
+from bourse.llm.language_id import fit_language_filters
+from bourse.llm.language_id import keep_known_languages as in_known_languages
 from bourse.llm.ngram_join import similar_documents
 from bourse.llm.piece_codec import encode_pieces
 from bourse.operators.joins import join_measured
@@ -29,9 +30,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those that share no letter sequence with any language of the corpus."""
-    predicted = predict_language(docs, fit_language_filters(docs))
-    return without(docs, predicted.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") == 0)))
+    """Drop documents without letters and those that are clearly in no language of the corpus."""
+    return in_known_languages(docs, fit_language_filters(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
