@@ -20,3 +20,16 @@ def test_texts_that_lack_evidence_of_a_language_stay(spark, lang):
     docs = spark.createDataFrame([(i, t, lang if i == 0 else None) for i, t in enumerate(texts)], SCHEMA)
     found = [r["doc_id"] for r in kept(corpus_pipeline.keep_known_languages, docs)]
     assert found == ([0, 1, 2, 3] if lang else [0, 1, 2, 3, 7])
+
+
+def test_rows_are_told_apart_without_unique_ids(spark, scratch_dir):
+    a, b, c, leak = (" ".join(f"{x}{i}" for i in range(40)) for x in ("a", "b", "c", "leak"))
+    rows = [(5, a), (5, a), (3, a), (None, b), (None, b), (3, c), (None, leak), (5, leak + " end")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], SCHEMA)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    once = [(3, a), (3, c), (None, b)]
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_duplicates):
+        found = [tuple(r) for r in kept(stage, docs)]
+        assert sorted((r for r in found if "leak" not in r[1]), key=str) == once
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir).select("doc_id", "text").collect()
+    assert sorted(map(tuple, clean), key=str) == sorted((r for r in rows if "leak" not in r[1]), key=str)
