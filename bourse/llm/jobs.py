@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.language_id import fit_language_filters, hash_fold, predict_language
@@ -19,6 +20,7 @@ from bourse.llm.piece_codec import decode_pieces, encode_pieces
 from bourse.llm.pseudonyms import pseudonymize
 from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.repeated_passages import remove_repeated_passages
+from bourse.llm.source_divergence import source_divergence
 from bourse.llm.token_files import read_token_files, write_token_files
 from bourse.llm.toxicity import fit_toxicity, score_toxicity
 from bourse.session import fresh_folder
@@ -98,3 +100,21 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document occurred before, with a checksum of the rest."""
     found = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and each source's most telling terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's byte-level BPE ids and of the bytes that they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ranks_file = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_byte_pairs(encode_byte_pairs(docs, ranks_file), ranks_file)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
