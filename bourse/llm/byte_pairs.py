@@ -34,9 +34,10 @@ from bourse.llm.features import blocks
 
 # Contractions, words, numbers and signs, each with the space before it, and other white space.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 64 << 20
 ENTRY_BYTES = 200  # a place in a dictionary and the heads of two Python objects
-SLICE_CHARS = 6 << 20
+SLICE_CHARS = 3 << 20
+SLICE_ROWS = 1000
 LONG_PRE_TOKEN = 200
 GROUP_BITS = 8
 
@@ -191,14 +192,15 @@ class BytePairEncoder:
         codes = np.frombuffer(b"\0".join(pre_tokens) + b"\0", np.uint8)
         sizes = np.array([len(data) + 1 for data in pre_tokens])
         borders = np.cumsum(sizes) - 1  # a place that merges with nothing follows each pre-token
-        owner = np.repeat(np.arange(len(sizes)), sizes)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         parts = self.byte_ids[codes]
         parts[borders] = self.size
-        after, before = np.arange(1, len(codes) + 1), np.arange(-1, len(codes) - 1)
+        places = np.arange(-1, len(codes) + 1, dtype=np.int32)
+        after, before = places[2:].copy(), places[:-2].copy()
         pairs = np.append(self.byte_pairs[codes[:-1], codes[1:]], np.int32(-1))
         pairs[borders] = pairs[borders - 1] = -1
         queue = RankQueue(self.size)
-        queue.add_all(pairs, np.arange(len(codes)))
+        queue.add_all(pairs, places[1:-1])
         while queue.filled:
             lowest, found = queue.pop()
             at = found[0] if len(found) == 1 else np.sort(np.concatenate(found))
@@ -254,8 +256,11 @@ def encode_byte_pairs(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(os.fspath(ranks_file), pattern)
         for texts in batches:
-            texts = [t or "" for t in texts.to_pylist()]
-            yield pa.array([ids for a, b in blocks(texts, SLICE_CHARS) for ids in encoder.encode(texts[a:b])], pa.binary())
+            encoded = [pa.array([], pa.binary())]
+            for first in range(0, len(texts), SLICE_ROWS):  # only a few rows at a time are Python objects
+                part = [t or "" for t in texts.slice(first, SLICE_ROWS).to_pylist()]
+                encoded += [pa.array(encoder.encode(part[a:b]), pa.binary()) for a, b in blocks(part, SLICE_CHARS)]
+            yield pa.concat_arrays(encoded)
 
     return docs.withColumn(ids_col, F.arrow_udf(encode, "binary")(text_col))
 
