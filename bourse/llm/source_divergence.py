@@ -29,7 +29,7 @@ from bourse.session import reliable_checkpoint
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 BLOCK_TERMS = 4096
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 250_000
 PIECE_BYTES = 1 << 20
 
 # Terms are runs of ASCII letters, in lower case, and of all characters beyond ASCII.
@@ -81,6 +81,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.clear()
                 size = 0
     yield from counted()
+    counts.clear()
+    pa.default_memory_pool().release_unused()  # this process waits while others sort the counts
 
 
 def _shares(n: str, total: str) -> str:
