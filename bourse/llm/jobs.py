@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bourse.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
+from bourse.llm.labelled import choose_labels
 from bourse.llm.language_id import fit_language_filters, hash_fold, predict_language
 from bourse.llm.ngram_join import similar_documents
 from bourse.llm.piece_codec import decode_pieces, encode_pieces
@@ -22,7 +23,7 @@ from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.repeated_passages import remove_repeated_passages
 from bourse.llm.source_divergence import source_divergence
 from bourse.llm.token_files import read_token_files, write_token_files
-from bourse.llm.toxicity import fit_toxicity, score_toxicity
+from bourse.llm.toxicity import LABELLED_ROWS, fit_toxicity, score_toxicity
 from bourse.session import fresh_folder
 from bourse.sources.tables import read_table
 
@@ -78,8 +79,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = hash_fold(F.col("doc_id"), 5) == 0
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out).dropna()
+    labelled = docs.select("doc_id", "text").join(choose_labels(labels, LABELLED_ROWS), "doc_id")
     scored = score_toxicity(docs, fit_toxicity(labelled, docs))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

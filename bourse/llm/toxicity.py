@@ -38,14 +38,15 @@ DISGUISED = re.compile(
 )
 REPEATED = re.compile(r"(.)\1+")
 LONG_RUN = re.compile(r"(.)\1{2,}")
-SPACED_LETTERS = re.compile(r"(?<!\w)[^\W\d_](?:[ .*_-]{1,2}[\w@$!](?!\w)){3,}")
+SPACED_LETTERS = re.compile(r"(?<!\w)[^\W\d_](?:[ .*_-]{1,2}[\w@$!](?!\w)){2,}")
+GAPS = " .*_-"
 
 TRIGRAMS_KEPT = 100_000
 PREFIXES = (None, 4, 5)
 COUNTED_AT_ONCE = 1 << 21
 PRIOR_DOCUMENTS = 10.0
 STRONG_WEIGHT = 3.0
-FIT_DOCUMENTS = 20_000
+LABELLED_ROWS = 20_000
 REMEMBERED_WORDS = 300_000
 
 
@@ -108,30 +109,36 @@ class Runs(dict):
         return REPEATED.sub(lambda m: m[1] * self[padded[m.start() : m.end() + 2]], word)
 
 
-def restore_word(word: str, model: LetterModel, drop_repeats: bool = True) -> str:
-    """The most likely word behind ``word``, by a Viterbi search over what its characters may stand for.
+def restore_word(word: str, model: LetterModel, drop_repeats: bool = True, gaps: str = "") -> str:
+    """The most likely text behind ``word``, by a Viterbi search over what its characters may stand for.
 
     A state is the last two letters. A character is a letter, a sign for one, or
     is dropped: signs that only fill gaps and, with ``drop_repeats``, repetitions
-    of the character before.
+    of the character before. Characters in ``gaps`` lie between words or within one.
     """
     log_probabilities = model.log_probabilities
-    paths, before = {"  ": (0.0, "")}, ""
+    # Each path has its score and its letters, the last one first, as nested pairs.
+    paths, before = {"  ": (0.0, None)}, ""
     for char in word.lower():
-        repeats = drop_repeats and char == before
-        letters = [(char, 0.0)] if char.isalpha() else [(c, -1.0) for c in LOOKALIKES.get(char, "")]
-        dropped = repeats or not letters or char in FILLERS
+        gap, repeats = char in gaps, drop_repeats and char == before
+        letters = [(" ", 0.0)] if gap else [(char, 0.0)] if char.isalpha() else [(c, -1.0) for c in LOOKALIKES.get(char, "")]
+        dropped = gap or repeats or not letters or char in FILLERS
+        cost_of_dropping = 0.0 if gap else 1.5
         before = char
-        following: dict[str, tuple[float, str]] = {}
-        for state, (score, text) in paths.items():
+        following: dict[str, tuple] = {}
+        for state, (score, path) in paths.items():
             for c, cost in letters:
                 after, total = state[1] + c, score + cost + log_probabilities[state + c]
                 if after not in following or total > following[after][0]:
-                    following[after] = total, text + c
-            if dropped and (state not in following or score - 1.5 > following[state][0]):
-                following[state] = score - 1.5, text
+                    following[after] = total, (c, path)
+            if dropped and (state not in following or score - cost_of_dropping > following[state][0]):
+                following[state] = score - cost_of_dropping, path
         paths = following
-    return max((score + log_probabilities[state + " "], text) for state, (score, text) in paths.items())[1]
+    path, found = max((score + log_probabilities[state + " "], i, path) for i, (state, (score, path)) in enumerate(paths.items()))[2], []
+    while path:
+        letter, path = path
+        found.append(letter)
+    return "".join(reversed(found))
 
 
 class Restorer(dict):
@@ -162,8 +169,9 @@ class Restorer(dict):
     def reveal(self, text: str) -> str:
         """``text`` followed by its disguised words in plain spelling."""
         found = [word for word in map(self.__getitem__, text.split()) if word]
-        spaced = (re.sub(r"[ .*_-]", "", run) for run in SPACED_LETTERS.findall(text))
-        return " ".join([text, *found, *(restore_word(run, self.model) for run in spaced)])
+        for run in SPACED_LETTERS.findall(text):  # may be a single word, or several
+            found += [restore_word(re.sub(f"[{GAPS}]", "", run), self.model), restore_word(run, self.model, gaps=GAPS)]
+        return " ".join([text, *found])
 
 
 @dataclass(frozen=True)
@@ -253,9 +261,9 @@ def _count_documents(letters: LetterModel):
 def fit_toxicity(labelled: DataFrame, docs: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from ``labelled`` rows (a text and a label of 0 or 1) and from the spelling of all ``docs``.
 
-    Rows with a null text or label are left out. Word weights come from all
-    labelled rows. How to turn a document's evidence into a probability is
-    fitted on about ``FIT_DOCUMENTS`` of them.
+    Rows with a null text or label are left out and repeated rows count each
+    time. All labelled rows are used; ``choose_labels`` with ``LABELLED_ROWS``
+    bounds their number before their texts are read.
     """
     letters = fit_letter_model(docs, text_col)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
@@ -279,9 +287,7 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame, text_col: str = "text", l
             found = _evidence([restorer.reveal(t) for t in batch.column(0).to_pylist()], word_weights)
             yield pa.record_batch([found[:, 0], found[:, 1], batch.column(1)], ["greatest", "strong", "toxic"])
 
-    sample_share = min(1.0, FIT_DOCUMENTS / max(1, sum(total.values())))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample_share))
-    fitted_on = sample.mapInArrow(evidence, "greatest double, strong double, toxic int").toPandas()
+    fitted_on = rows.mapInArrow(evidence, "greatest double, strong double, toxic int").toPandas()
     weights = fit_logistic(fitted_on[["greatest", "strong"]].to_numpy(float), fitted_on["toxic"].to_numpy(float), ridge=0.1)
     return ToxicityModel(letters, word_weights, weights)
 
@@ -290,7 +296,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """One row per document: its id, ``score`` from 0 to 1 and ``predicted`` (1 from a score of 0.5).
 
     Only the text decides. A null or empty text gets the score of a text
-    without any sign of toxicity.
+    without any sign of toxicity. Repeated rows give repeated rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
