@@ -3,7 +3,8 @@
 A Feistel network with a secret key permutes each validated value within the
 values of its format: a card number becomes another card number with a right
 check digit, a date another date. Equal values get equal pseudonyms in every
-document, so records stay linked, and different values never share one.
+document, also if one is written with other separators, so records stay linked,
+and different values never share one.
 
 A value is cut into two halves, and in each round one half is shifted by a
 keyed hash of the other. All of it is DataFrame functions.
@@ -25,6 +26,7 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 SOCIAL_SECURITY = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 PERSONAL = rf"(?<![\w.+-])(?:{'|'.join([EMAIL, YEAR_FIRST, DAY_FIRST, SOCIAL_SECURITY, PHONE, IP_ADDRESS, CARD])})(?!\w)"
+SEPARATORS = " .()-"
 
 FIRST_DAY = "1900-01-01"
 DAYS_ROOT = 270  # dates from FIRST_DAY to 2099-08-04: 270 times 270 days
@@ -92,12 +94,34 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def _bare_digits(value: Column) -> Column:
+    return F.translate(value, SEPARATORS, "")
+
+
+def _in_notation(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits``, in order; the separators stay where they are."""
+
+    def written(new: Column) -> Column:
+        place = lambda at: F.length(_bare_digits(F.substr(value, F.lit(1), at + 1)))
+        moved = lambda char, at: F.when(char.between("0", "9"), F.substr(new, place(at), F.lit(1))).otherwise(char)
+        return F.array_join(F.transform(F.split(value, ""), moved), "")
+
+    return F.transform(F.array(digits), written)[0]
+
+
 def _pseudonym_card(value: Column, key: str) -> Column:
     """All digits but the last are permuted and the last is the check digit again; null for an invalid number."""
-    digits = F.regexp_replace(value, "[ -]", "")
-    body = permute_characters(F.substr(value, F.lit(1), F.length(value) - 1), key, "card")
-    check = lambda b: F.concat(b, ((10 - _luhn_sum(F.regexp_replace(b, "[ -]", ""), 0) % 10) % 10).cast("string"))
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, F.transform(F.array(body), check)[0])
+    digits = _bare_digits(value)
+    body = permute_characters(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    check = lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string"))
+    return F.when(_luhn_sum(digits, 1) % 10 == 0, _in_notation(value, F.transform(F.array(body), check)[0]))
+
+
+def _pseudonym_phone(value: Column, key: str) -> Column:
+    """The country code stays."""
+    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    rest = F.substr(value, F.length(country) + 1)
+    return F.concat(country, _in_notation(rest, permute_characters(_bare_digits(rest), key, "phone")))
 
 
 def _pseudonym_date(value: Column, pattern: str, key: str) -> Column:
@@ -119,14 +143,13 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches; the value itself if it isn't valid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name = F.substring_index(value, "@", 1)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     changed = (
         F.when(value.contains("@"), F.concat(permute_characters(name, key, "email"), F.substr(value, F.length(name) + 1)))
         .when(whole(YEAR_FIRST), _pseudonym_date(value, "yyyy-MM-dd", key))
         .when(whole(r"\d{2}\.\d{2}\.\d{4}"), _pseudonym_date(value, "dd.MM.yyyy", key))
         .when(whole(r"\d{2}/\d{2}/\d{4}"), _pseudonym_date(value, "dd/MM/yyyy", key))
         .when(whole(IP_ADDRESS), _pseudonym_ip(value, key))
-        .when(whole(f"{PHONE}|{SOCIAL_SECURITY}"), F.concat(country, permute_characters(F.substr(value, F.length(country) + 1), key, "phone")))
+        .when(whole(f"{PHONE}|{SOCIAL_SECURITY}"), _pseudonym_phone(value, key))
         .otherwise(_pseudonym_card(value, key))
     )
     return F.coalesce(changed, value)
@@ -138,7 +161,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     Covers e-mail addresses (the name part), phone and social security numbers,
     card numbers with a right check digit, IPv4 addresses and dates. What looks
     like one but isn't valid stays as it is and isn't counted. A null text stays
-    null with a count of 0. Keep ``key`` secret: whoever has it can undo the
+    null with a count of 0. Repeated rows get the same text, and a column named
+    ``count_col`` is replaced. Keep ``key`` secret: whoever has it can undo the
     pseudonyms.
     """
     text, found = F.col(text_col), "_personal_values"

@@ -14,9 +14,10 @@ from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.language_id import fit_language_filters, predict_language
 from bourse.llm.ngram_join import choose_bands, connected_groups, similar_documents
-from bourse.llm.piece_codec import PieceEncoder, decode_pieces, encode_pieces
+from bourse.llm.piece_codec import PieceCodec, PieceEncoder, decode_pieces, encode_pieces
 from bourse.llm.pseudonyms import permute_characters, permute_number, pseudonymize
 from bourse.llm.quality import fit_quality, score_quality
+from bourse.llm.remembered import Remembered
 from bourse.llm.repeated_passages import remove_repeated_passages
 from bourse.llm.token_files import read_token_files, write_token_files
 from bourse.llm.toxicity import LetterModel, Restorer, fit_toxicity, restore_word, score_toxicity
@@ -261,3 +262,69 @@ def test_empty_tables(spark, vocabulary, scratch_dir):
         score_toxicity(docs, fit_toxicity(docs.select("text", F.lit(1).alias("toxic")), docs)),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_spaced_out_words():
+    # Insults made up for the test, also after another single letter.
+    plain = ["a stupid", "an ass", "you are", "such a clown", "as is"]
+    counts = {t: 50 for w in plain for t in (f"  {w} "[i : i + 3] for i in range(len(w) + 1))}
+    restorer = Restorer(LetterModel(counts))
+    for text, word in {"you are a s t u p i d": "stupid", "a s s": "ass", "a c-l-o-w-n": "clown", "s.t.u.p.i.d": "stupid"}.items():
+        assert word in restorer.reveal(text)[len(text) :].split()
+
+
+def test_search_matches_brute_force():
+    """Every way to read the characters, with the same costs, against the search."""
+    source = random.Random(3)
+    model = LetterModel({"".join(t): source.randint(1, 99) for t in itertools.product("abs ", repeat=3)})
+
+    def readings(word, before=""):
+        if not word:
+            yield "", 0.0
+            return
+        char, gap = word[0], word[0] == " "
+        options = [(" ", 0.0), ("", 0.0)] if gap else [(char, 0.0)] if char.isalpha() else [({"4": "a", "$": "s"}[char], 1.0)]
+        options += [("", 1.5)] if char == before and not gap else []
+        for rest, cost in readings(word[1:], char):
+            yield from ((letter + rest, cost + own) for letter, own in options)
+
+    def score(text):
+        padded = f"  {text} "
+        return sum(model.log_probabilities[padded[i : i + 3]] for i in range(len(padded) - 2))
+
+    for _ in range(200):
+        word = "".join(source.choices("ab4$ ", k=source.randint(1, 8)))
+        best = max(score(text) - cost for text, cost in readings(word))
+        cost_of = {}
+        for text, cost in readings(word):
+            cost_of[text] = min(cost, cost_of.get(text, cost))
+        found = restore_word(word, model, gaps=" ")
+        assert score(found) - cost_of[found] == pytest.approx(best)
+
+
+def test_very_long_words(vocabulary):
+    model = LetterModel({t: 5 for t in map("".join, itertools.product("abc ", repeat=3))})
+    assert len(restore_word("ab4c" * 50_000, model)) == 200_000
+    codec = PieceCodec(os.path.join(vocabulary, "piece_bpe_32k.model"))
+    assert codec.decode(np.frombuffer(codec.encode("abcdefghij" * 100_000), "<i4")) == "abcdefghij" * 100_000
+
+
+def test_remembered_values_are_bounded():
+    asked = []
+    known = Remembered(lambda key: asked.append(key) or key.encode(), limit=2_000)
+    for key in ["often", *(f"{i}" for i in range(100))]:
+        assert known[key] == key.encode() and known["often"] == b"often"
+    assert asked.count("often") == 1 and len(known) + len(known.older) < 12
+    assert known["x" * 5_000] == b"x" * 5_000 and "x" * 5_000 not in known
+
+
+def test_pseudonyms_link_equal_numbers_in_any_notation(spark):
+    # Personal values made up for the test.
+    cards = ["4111-1111-1111-1111", "4111 1111 1111 1111", "4111111111111111", "41111111-1111 1111"]
+    phones = ["(988) 555-2485", "988-555-2485", "988.555.2485", "+1 988 555 2485", "+44 (988) 555-2485"]
+    found = rows_by_id(pseudonymize(documents(spark, [f"see {v}." for v in [*cards, *phones]]), "key"))
+    digits = [re.sub(r"\D", "", found[i]["text"]) for i in range(9)]
+    assert len(set(digits[:4])) == 1 and luhn(digits[0]) and digits[0] != "4111111111111111"
+    assert len({d[-10:] for d in digits[4:]}) == 1 and digits[4] != "9885552485"
+    assert [d[:-10] for d in digits[4:]] == ["", "", "", "1", "44"]
+    assert [re.sub(r"\d", "9", found[i]["text"]) for i in range(9)] == [re.sub(r"\d", "9", f"see {v}.") for v in [*cards, *phones]]
