@@ -72,14 +72,25 @@ def parse_decimal(value: Column) -> Column:
 def parse_truncated_long(value: Column) -> Column:
     """Decimal text truncated toward zero to a bigint, or null.
 
-    Without an exponent the digits before the point are the result, however
-    many follow it. Text with an exponent goes through a decimal, not a double,
-    so integers above 2^53 stay exact. Values outside the bigint range give null.
+    The digits before the point are the result, however many follow it. An
+    exponent moves the point within the text, so no digit is ever rounded.
+    Values outside the bigint range give null.
     """
     whole = F.substring_index(value, ".", 1)
     plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
-    scaled = value.try_cast("decimal(38,10)").try_cast("bigint")
-    return F.when(value.rlike(DECIMAL_PATTERN), F.when(F.lower(value).contains("e"), scaled).otherwise(plain))
+    return F.when(value.rlike(DECIMAL_PATTERN), F.when(F.lower(value).contains("e"), _shifted_long(value)).otherwise(plain))
+
+
+def _shifted_long(value: Column) -> Column:
+    """Bigint from decimal text with an exponent."""
+    number, exponent = F.substring_index(F.lower(value), "e", 1), F.substring_index(F.lower(value), "e", -1).try_cast("bigint")
+    digits = F.translate(number, "+-.", "")
+    counted = F.ltrim(digits, F.lit("0"))
+    # How many of the digits after leading zeros stand before the point.
+    place = F.length(F.translate(F.substring_index(number, ".", 1), "+-", "")) - F.length(digits) + F.length(counted) + exponent
+    whole = F.rpad(F.substr(counted, F.lit(1), F.least(place, F.lit(20)).cast("int")), F.least(place, F.lit(20)).cast("int"), F.lit("0"))
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.when((place <= 0) | (counted == ""), F.lit(0).cast("bigint")).otherwise(F.concat(sign, whole).try_cast("bigint"))
 
 
 def parse_integer(value: Column) -> Column:

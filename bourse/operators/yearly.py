@@ -112,9 +112,11 @@ def annual_risk(bars: DataFrame) -> DataFrame:
     days = bars.groupBy("ticker", "name", year_of(F.col("date")).alias("year"), "date").agg(F.max("close").alias("close"))
     in_order = Window.partitionBy("ticker", "name", "year").orderBy("date")
     before = F.lag("close").over(in_order)
-    highest = F.max(F.when(F.col("close") > 0, F.col("close"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier, above_zero = in_order.rowsBetween(Window.unboundedPreceding, -1), F.when(F.col("close") > 0, F.col("close"))
+    # The deepest fall to a close is that from the highest one before; to a negative close, from the lowest.
+    start = F.when(F.col("close") < 0, F.min(above_zero).over(earlier)).otherwise(F.max(above_zero).over(earlier))
     change = lambda earlier: F.when(earlier > 0, (F.col("close") - earlier) / earlier * 100)
-    moves = days.select("ticker", "name", "year", change(before).alias("change"), change(highest).alias("fall"))
+    moves = days.select("ticker", "name", "year", change(before).alias("change"), change(start).alias("fall"))
     return moves.groupBy("ticker", "name", "year").agg(
         F.count(F.lit(1)).cast("int").alias("trading_days"),
         round2(F.when(F.count("change") > 1, F.stddev_samp("change"))).alias("volatility"),
