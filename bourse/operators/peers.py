@@ -1,10 +1,7 @@
 """For each stock, the one of its industry whose monthly changes moved most like its own.
 
-Every stock has to be compared with all others of its industry, which for a
-large industry is too much for one task and too many pairs to write down. So an
-industry is cut into blocks of stocks, and each pair of blocks is a group of
-its own: two matrices of monthly changes, whose products give the correlations
-of all pairs at once. Only the best peer of each stock leaves a group.
+Stocks are compared in pairs of blocks: two matrices of monthly changes, whose
+products give the correlations of all pairs at once.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.operators.joins import join_measured
+from bourse.operators.blocks import block_pairs, sides_of
 from bourse.operators.monthly import month_changes
 from bourse.session import reliable_checkpoint
 
@@ -55,17 +52,15 @@ def correlations(changes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
 def _best_in_blocks(table: pa.Table) -> pa.Table:
     """The best peer of each stock among the stocks of the other block, or of its own if there is just one."""
     table = table.sort_by("ticker")
-    tickers, blocks = np.array(table["ticker"].to_pylist(), object), table["block"].to_numpy()
+    tickers = np.array(table["ticker"].to_pylist(), object)
     lists = table["changes"].combine_chunks()
     months, values = lists.flatten().field("month").to_numpy(), lists.flatten().field("change").to_numpy()
     matrix = np.full((len(tickers), np.ptp(months) + 1), np.nan)
     matrix[np.repeat(np.arange(len(tickers)), lists.value_lengths().to_numpy()), months - months.min()] = values
-    sides = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
     rows = []
-    for own, other in ((sides[0], sides[0]),) if len(sides) == 1 else ((sides[0], sides[1]), (sides[1], sides[0])):
+    for own, other in sides_of(table):
         found, common = correlations(matrix[own], matrix[other])
-        if len(sides) == 1:
-            np.fill_diagonal(found, np.nan)
+        found[own[:, None] == other] = np.nan
         found = np.where(np.isnan(found), -np.inf, np.round(found, PLACES))
         best = found.argmax(axis=1)  # the first one, so the smallest ticker of those with the same correlation
         rows += [(tickers[own[i]], tickers[other[k]], found[i, k] + 0.0, common[i, k]) for i, k in enumerate(best) if found[i, k] > -np.inf]
@@ -85,14 +80,7 @@ def closest_industry_peer(bars: DataFrame, block_stocks: int = BLOCK_STOCKS) ->
     """
     changes = month_changes(bars.where("industry is not null"), MEMBER)
     series = reliable_checkpoint(changes.groupBy(*MEMBER).agg(F.collect_list(F.struct("month", "change")).alias("changes")))
-    sizes = series.groupBy(F.col("sector").alias("_sector"), F.col("industry").alias("_industry")).agg(
-        F.ceil(F.count("ticker") / block_stocks).cast("int").alias("blocks")
-    )
-    same = F.col("sector").eqNullSafe(F.col("_sector")) & (F.col("industry") == F.col("_industry"))
-    placed = join_measured(series, sizes, same).withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks").cast("int"))
-    paired = placed.select(*MEMBER, "changes", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    groups = paired.groupBy("sector", "industry", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    found = groups.applyInArrow(
+    found = block_pairs(series, ["sector", "industry"], "ticker", block_stocks).applyInArrow(
         _best_in_blocks, "sector string, industry string, ticker string, peer string, correlation double, months int"
     )
     best = F.min(F.struct((-F.col("correlation")).alias("_order"), "peer", "correlation", "months")).alias("_best")

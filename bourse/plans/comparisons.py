@@ -1,14 +1,15 @@
 """Reports that compare stocks over months, and the market by all its parts.
 
-Each job takes a SparkSession and the folder holding ``daily_bars.parquet``. The
-DuckDB SQL beside the jobs states what they return, over a view named ``daily_bars``.
+Each job takes a SparkSession and the folder holding ``daily_bars.parquet``, or
+``listings.parquet`` for company names. The DuckDB SQL beside the jobs states what they return, over a view named ``daily_bars``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import monthly, peers, rollup
+from bourse.operators import breaks, companies, curves, monthly, peers, rollup
+from bourse.plans import raw
 from bourse.sources.tables import read_daily_bars
 
 
@@ -32,6 +33,21 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.market_rollup(read_daily_bars(spark, data_dir))
 
 
+def similar_price_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and year: the one whose price curve had the most similar shape, up to two months apart."""
+    return curves.similar_price_curves(read_daily_bars(spark, data_dir))
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a stock's price trend changed."""
+    return breaks.trend_breaks(read_daily_bars(spark, data_dir))
+
+
+def probable_same_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different tickers whose company names are equal or differ by a few typing errors."""
+    return companies.probable_same_company(raw.clean_listings(spark, data_dir))
+
+
 MONTH_END_VALUES_SQL = """
 WITH days AS (
     SELECT ticker, date, max(close) AS close FROM daily_bars GROUP BY ALL
