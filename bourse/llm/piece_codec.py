@@ -28,13 +28,16 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.llm.remembered import Remembered
+
 SPACE = "▁"
-REMEMBERED_CHUNKS = 150_000
+REMEMBERED_BYTES = 96 << 20
+REMEMBERED_PAIRS = 1_000_000
 SLICE_ROWS = 500
 UNKNOWN_PENALTY = 10.0
 
 
-class PieceEncoder(dict):
+class PieceEncoder(Remembered):
     """Maps a chunk of normalized text to its ids as bytes (32-bit integers).
 
     ``pieces`` maps each piece to its id and score, ``byte_ids`` has the ids of
@@ -44,7 +47,7 @@ class PieceEncoder(dict):
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], unknown_id: int, merges: bool):
-        super().__init__()
+        super().__init__(self._encode, REMEMBERED_BYTES)
         self.byte_ids, self.unknown_id, self.merges = byte_ids, unknown_id, merges
         self.score_of = {piece: score for piece, (_, score) in pieces.items()}
         alphabet = set("".join(pieces))
@@ -60,17 +63,14 @@ class PieceEncoder(dict):
         self.halves: dict[str, list[str]] = {}
         self.apart: dict[int, bool] = {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        if len(self.apart) >= REMEMBERED_CHUNKS:
+    def _encode(self, chunk: str) -> bytes:
+        if len(self.apart) >= REMEMBERED_PAIRS:
             self.apart.clear()
         best = self._last_by_merges if self.merges else self._last_by_score
         ids: list[int] = []
         for i, run in enumerate(self.unknown.split(chunk) if self.unknown.search(chunk) else [chunk]):
             ids += self.spell(run) if i % 2 else self._follow_back(best(run), len(run))
-        self[chunk] = found = array("i", ids).tobytes()
-        return found
+        return array("i", ids).tobytes()
 
     def spell(self, character: str) -> list[int]:
         if not self.byte_ids:
@@ -81,9 +81,9 @@ class PieceEncoder(dict):
         ids: list[int] = []
         while end:
             node = last[end]
-            ids[:0] = self.node_ids[node]
+            ids += reversed(self.node_ids[node])
             end -= len(self.nodes[node])
-        return ids
+        return ids[::-1]
 
     def _last_by_score(self, run: str) -> list[int]:
         """For each position, the last piece of the best-scored way there."""
@@ -164,11 +164,17 @@ class PieceCodec:
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         pieces = {names[i]: (i, model.get_score(i)) for i in ids if i not in special}
         scores = [score for _, score in pieces.values()]
-        self.encoder = PieceEncoder(pieces, byte_ids, model.unk_id(), all(float(s).is_integer() for s in scores))
+        merges = all(float(s).is_integer() for s in scores)
+        self.new_encoder = functools.partial(PieceEncoder, pieces, byte_ids, model.unk_id(), merges)
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces)
         self.chunks = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.spelling = [bytes([byte_ids.index(i)]) if i in byte_ids else b"" if i in special else names[i].encode() for i in ids]
 
+    @functools.cached_property
+    def encoder(self) -> PieceEncoder:
+        """Only made where texts are encoded; decoding needs no automaton."""
+        return self.new_encoder()
+
     def encode(self, text: str) -> bytes:
         chunks = self.chunks.findall(self.model.normalize(text))
         return b"".join(map(self.encoder.__getitem__, chunks))
@@ -204,6 +210,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
         codec = _codec(os.fspath(model_file))
         for texts in batches:
             yield _in_slices(texts, lambda part: _list_array([codec.encode(t or "") for t in part.to_pylist()]))
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(text_col))
 
