@@ -34,7 +34,7 @@ from bourse.llm.features import blocks
 
 # Contractions, words, numbers and signs, each with the space before it, and other white space.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 48 << 20
 ENTRY_BYTES = 200  # a place in a dictionary and the heads of two Python objects
 SLICE_CHARS = 3 << 20
 SLICE_ROWS = 1000
@@ -261,6 +261,8 @@ def encode_byte_pairs(
                 part = [t or "" for t in texts.slice(first, SLICE_ROWS).to_pylist()]
                 encoded += [pa.array(encoder.encode(part[a:b]), pa.binary()) for a, b in blocks(part, SLICE_CHARS)]
             yield pa.concat_arrays(encoded)
+            del encoded
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids_col, F.arrow_udf(encode, "binary")(text_col))
 
