@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,8 +101,8 @@ def test_benchmark_passages(spark):
     texts = [f"{prose(1, 50)} {item.upper()}! {prose(2, 50)}", changed, prose(3, 80), None, "", other, f"{item} {item}", "a b"]
     benchmark = spark.createDataFrame([(7, item, 1), (8, other, 1), (9, None, 1), (10, "a b", 1), (7, item, 1)], "item_id int, text string, start int")
     found = benchmark_passages(documents(spark, texts), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 7), (1, 7), (5, 8), (6, 7)}
-    assert len(found) == 4 and {r["start_word"] for r in found if r["doc_id"] == 0} == {50}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 7), (1, 7), (5, 8), (6, 7), (7, 10)}
+    assert len(found) == 5 and {r["start_word"] for r in found if r["doc_id"] == 0} == {50}
 
 
 def test_language_of_held_out_texts(spark):
@@ -328,3 +329,44 @@ def test_pseudonyms_link_equal_numbers_in_any_notation(spark):
     assert len({d[-10:] for d in digits[4:]}) == 1 and digits[4] != "9885552485"
     assert [d[:-10] for d in digits[4:]] == ["", "", "", "1", "44"]
     assert [re.sub(r"\d", "9", found[i]["text"]) for i in range(9)] == [re.sub(r"\d", "9", f"see {v}.") for v in [*cards, *phones]]
+
+
+def changed_passages(source, items, n):
+    """Made-up documents that hold an item, often with words changed, left out or added."""
+    texts = []
+    for _ in range(n):
+        words = list(source.choice(items).split())
+        for _ in range(source.choice([0, 1, 1, 2, 3])):
+            at = source.choice([0, 1, len(words) - 2, len(words) - 1, source.randrange(len(words))])
+            words[at : at + source.randint(0, 1)] = source.choices(WORDS, k=source.randint(0, 1))
+        texts.append(" ".join([prose(source.random(), source.randint(0, 9)), *words, prose(source.random(), source.randint(0, 9))]))
+    return texts
+
+
+def test_benchmark_passages_match_brute_force(spark):
+    source = random.Random(12)
+    items = [prose(i + 50, length) for i, length in enumerate([5, 6, 9, 14, 20, 20, 33, 60, 90])]
+    texts = [*changed_passages(source, items, 150), "Two words!", "two words more", None, "", items[5] * 2, prose(77, 4000) + " " + items[6]]
+    items += ["two words", "", None, items[0]]
+    expected = {}
+    shingles = lambda words: Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+    of_item = [re.findall(r"[^\W_]+", (item or "").lower()) for item in items]
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        for k, item in enumerate(of_item):
+            if 0 < len(item) < 5 and words == item:
+                expected[i, k] = 1.0
+            if len(item) < 5:
+                continue
+            own = shingles(item)
+            # Windows line up with the item at a shingle at least, and may reach over an end of the text.
+            places = {shingle: at for at, shingle in enumerate(zip(*(item[n:] for n in range(5))))}
+            starts = {at - places[s] for at, s in enumerate(zip(*(words[n:] for n in range(5)))) if s in places}
+            for start in starts:
+                window = shingles(words[max(start, 0) : start + len(item)])
+                similarity = (own & window).total() / (own | window).total()
+                if similarity >= max(0.8, expected.get((i, k), 0)):
+                    expected[i, k] = similarity
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_passages(documents(spark, texts), benchmark).collect()}
+    assert found == pytest.approx(expected) and len(expected) > 50
