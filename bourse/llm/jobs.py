@@ -6,6 +6,7 @@ Each job takes ``(spark, data_dir)``, where ``data_dir`` holds ``documents``
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal values, under a key from PSEUDONYM_KEY or a fixed one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    if "PSEUDONYM_KEY" not in os.environ:
+        logging.getLogger(__name__).warning("PSEUDONYM_KEY is not set: anyone can undo pseudonyms made with the example key")
     return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "example key"))
 
 
