@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import breaks, companies, curves, monthly, peers, rollup
+from bourse.operators import breaks, companies, curves, indexes, monthly, peers, rollup
 from bourse.plans import raw
 from bourse.sources.tables import read_daily_bars
 
@@ -33,6 +33,11 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.market_rollup(read_daily_bars(spark, data_dir))
 
 
+def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry and trading day: a price-weighted index that new and vanishing stocks don't move."""
+    return indexes.industry_index(read_daily_bars(spark, data_dir))
+
+
 def similar_price_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock and year: the one whose price curve had the most similar shape, up to two months apart."""
     return curves.similar_price_curves(read_daily_bars(spark, data_dir))
@@ -95,6 +100,29 @@ SELECT * FROM pairs
 QUALIFY row_number() OVER (PARTITION BY sector, industry, ticker ORDER BY correlation DESC, peer) = 1
 """
 
+INDUSTRY_INDEX_SQL = """
+WITH closes AS (
+    SELECT {'s': sector, 'i': industry} AS part, ticker, date, max(close) AS close FROM daily_bars WHERE close > 0 GROUP BY ALL
+), dates AS (
+    SELECT part, date, row_number() OVER (PARTITION BY part ORDER BY date) AS day FROM (SELECT DISTINCT part, date FROM closes)
+), held AS (
+    SELECT c.part, c.ticker, c.close, a.day,
+        coalesce(lead(a.day) OVER (PARTITION BY c.part, c.ticker ORDER BY a.day), a.day + 1) AS until
+    FROM closes c JOIN dates a ON c.part IS NOT DISTINCT FROM a.part AND c.date = a.date
+), known AS (
+    SELECT part, ticker, close, unnest(range(day, until)) AS day FROM held
+), compared AS (
+    SELECT *, lag(close) OVER (PARTITION BY part, ticker ORDER BY day) AS before FROM known
+), growth AS (
+    SELECT part, day, count(*) AS stocks,
+        coalesce(sum(close) FILTER (WHERE before IS NOT NULL) / sum(before), 1) AS growth
+    FROM compared GROUP BY ALL
+)
+SELECT g.part.s AS sector, g.part.i AS industry, date, stocks,
+    100 * product(growth) OVER (PARTITION BY g.part ORDER BY g.day ROWS UNBOUNDED PRECEDING) AS index_value
+FROM growth g JOIN dates d ON g.part IS NOT DISTINCT FROM d.part AND g.day = d.day
+"""
+
 
 def _level_sql(level: str, columns: list[str]) -> str:
     """One level of the market report, grouped from the bars themselves."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from bourse import schemas
-from bourse.operators import cleaning, industry, trends, yearly
+from bourse.operators import cleaning, industry, suspects, trends, yearly
 from bourse.plans.reports import ANNUAL_TREND_SQL, CONSECUTIVE_TREND_GROUPS_SQL, INDUSTRY_ANNUAL_TREND_SQL
 from bourse.session import fresh_folder
 from bourse.sources import tables
@@ -47,6 +47,11 @@ def rejected_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejected_price_rows(raw)
 
 
+def suspect_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean price rows that can hardly be right, with the reasons."""
+    return suspects.suspect_price_rows(clean_prices(spark, data_dir))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and rows read, per raw input."""
     return cleaning.cleaning_audit(read_raw_prices(spark, data_dir), read_raw_listings(spark, data_dir))
@@ -189,6 +194,24 @@ SELECT t_ticker AS ticker, t_open AS open, t_close AS close, t_adj_close AS adj_
 FROM ({PARSED_PRICES_SQL}) p WHERE {VALID_PRICE_SQL}
 """
 
+SUSPECT_PRICE_ROWS_SQL = f"""
+WITH clean AS (
+    {CLEAN_PRICES_SQL}
+), days AS (
+    SELECT ticker, date, min(close) AS least, max(close) AS greatest FROM clean GROUP BY ALL
+), around AS (
+    SELECT ticker, date, lag(least) OVER w AS l1, lead(least) OVER w AS l2, lag(greatest) OVER w AS g1, lead(greatest) OVER w AS g2
+    FROM days WINDOW w AS (PARTITION BY ticker ORDER BY date)
+), judged AS (
+    SELECT c.*, list_filter([
+        CASE WHEN low > high OR open < low OR open > high OR close < low OR close > high THEN 'range' END,
+        CASE WHEN (close > 2 * g1 AND close > 2 * g2) OR (close < l1 / 2 AND close < l2 / 2) THEN 'spike' END
+    ], lambda r: r IS NOT NULL) AS reasons
+    FROM clean c JOIN around USING (ticker, date)
+)
+SELECT * FROM judged WHERE len(reasons) > 0
+"""
+
 CLEAN_LISTINGS_SQL = f"""
 SELECT * FROM ({RAW_LISTINGS_SQL}) c
 WHERE ticker IS NOT NULL AND exchange IS NOT NULL AND name IS NOT NULL

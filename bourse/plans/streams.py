@@ -58,3 +58,29 @@ def incremental_clean_and_merge(spark: SparkSession, data_dir: str) -> DataFrame
     companies = read_table(spark, data_dir, "listings")
     streaming.start_incremental_merge(prices, companies, paths, available_now=True).awaitTermination()
     return streaming.read_report(spark, paths, schemas.BARS, name="daily_bars")
+
+
+def streaming_price_falls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on stocks that closed 20 % or more below their highest close so far, kept right by a stream of bars."""
+    paths = streaming.StreamPaths(fresh_folder(spark, "streaming-price-falls"))
+    streaming.start_price_falls(_bars(spark, data_dir), paths, available_now=True).awaitTermination()
+    return streaming.read_price_falls(spark, paths)
+
+
+PRICE_FALLS_SQL = """
+WITH days AS (
+    SELECT ticker, date, max(close) AS close FROM daily_bars WHERE close > 0 GROUP BY ALL
+), compared AS (
+    SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM days
+), highs AS (
+    SELECT ticker, date AS high_date, close AS high_close, lead(date) OVER (PARTITION BY ticker ORDER BY date) AS next_high
+    FROM compared WHERE earlier IS NULL OR close > earlier
+), falls AS (
+    SELECT h.ticker, high_date, high_close, date AS alert_date, close AS alert_close,
+        round((high_close - close) / high_close * 100, 2) AS fall_pct
+    FROM highs h JOIN days d ON h.ticker = d.ticker AND d.date > high_date AND (next_high IS NULL OR d.date < next_high)
+)
+SELECT * FROM falls WHERE fall_pct >= 20
+QUALIFY row_number() OVER (PARTITION BY ticker, high_date ORDER BY alert_date) = 1
+"""

@@ -17,6 +17,7 @@ CASES = [
     (comparisons.new_yearly_highs, comparisons.NEW_YEARLY_HIGHS_SQL),
     (comparisons.closest_industry_peer, comparisons.CLOSEST_INDUSTRY_PEER_SQL),
     (comparisons.market_rollup, comparisons.MARKET_ROLLUP_SQL),
+    (comparisons.industry_index, comparisons.INDUSTRY_INDEX_SQL),
 ]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from bourse.plans import files, raw, reports
+from bourse.plans import files, raw, reports, streams
 from helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     (raw.clean_prices, raw.CLEAN_PRICES_SQL),
     (raw.clean_listings, raw.CLEAN_LISTINGS_SQL),
     (raw.rejected_price_rows, raw.REJECTED_PRICE_ROWS_SQL),
+    (raw.suspect_price_rows, raw.SUSPECT_PRICE_ROWS_SQL),
     (raw.cleaning_audit, raw.CLEANING_AUDIT_SQL),
     (raw.keep_listed_tickers, raw.KEEP_LISTED_TICKERS_SQL),
     (raw.unlisted_price_tickers, raw.UNLISTED_PRICE_TICKERS_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (raw.annual_trend_from_raw, raw.ANNUAL_TREND_FROM_RAW_SQL),
     (raw.industry_trend_from_raw, raw.INDUSTRY_TREND_FROM_RAW_SQL),
     (raw.trend_groups_from_raw, raw.TREND_GROUPS_FROM_RAW_SQL),
+    (streams.streaming_price_falls, streams.PRICE_FALLS_SQL),
     (files.write_bars_csv, files.BARS_ROUND_TRIP_SQL),
     (files.stage_bars_table, files.BARS_ROUND_TRIP_SQL),
 ]
