@@ -17,7 +17,7 @@ from bourse.llm.language_id import fit_language_filters, predict_language
 from bourse.llm.ngram_join import choose_bands, connected_groups, similar_documents
 from bourse.llm.piece_codec import PieceCodec, PieceEncoder, decode_pieces, encode_pieces
 from bourse.llm.pseudonyms import permute_characters, permute_number, pseudonymize
-from bourse.llm.quality import fit_quality, score_quality
+from bourse.llm.quality import VIEWS, fit_quality, score_quality, surest_rows
 from bourse.llm.remembered import Remembered
 from bourse.llm.repeated_passages import remove_repeated_passages
 from bourse.llm.token_files import read_token_files, write_token_files
@@ -245,6 +245,39 @@ def test_quality_of_held_out_texts(spark):
     assert all((found[i]["score"] >= 0.5) == (i % 3 > 0) for i in range(150, 300))
 
 
+def test_quality_of_fluent_nonsense(spark):
+    """The same words in both kinds of text, so that only their order tells them apart; copies, nulls and a long text too."""
+    source = random.Random(5)
+    follows = dict(zip(WORDS, WORDS[1:] + WORDS[:1]))
+
+    def sentence(sensible, words=80):
+        found = [source.choice(WORDS)]
+        while len(found) < words:
+            found.append(follows[found[-1]] if sensible and source.random() < 0.8 else source.choice(WORDS))
+        return " ".join(found)
+
+    texts = [sentence(i % 2 == 0) for i in range(600)] + [sentence(True, 50_000), None, "", None]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id = 300"))
+    labels = docs.where("doc_id < 300").select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    scored = score_quality(docs, fit_quality(docs, labels)).collect()
+    assert len(scored) == 605 and all(0 <= r.score <= 1 for r in scored)
+    right = [(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scored if 300 <= r.doc_id <= 600]
+    assert sum(right) > 0.95 * len(right)
+
+
+def test_every_document_can_teach(spark):
+    """The surest row is found wherever it lies, and copies of it count once."""
+    rows = [([float(i), 0.0], [float(i % 7)]) for i in range(2000)] + [([5000.0, 0.0], [1.0])] * 50
+    described = spark.createDataFrame(rows, VIEWS).repartition(9)
+    text = np.zeros(2), np.array([1000.0, 1.0]), np.array([4.0, 0.0, -4.0])
+    metadata = np.zeros(1), np.ones(1), np.zeros(2)
+    found = surest_rows(described, [text, metadata], taken=20).collect()
+    assert {r.teacher for r in found} == {0}
+    assert len(found) <= 40 and sum(r.text_view[0] == 5000 for r in found) == 1
+    assert all(r.label == (r.text_view[0] >= 1000) for r in found)
+
+
 def test_empty_tables(spark, vocabulary, scratch_dir):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     empty_labels = spark.createDataFrame([], "doc_id long, quality int")
