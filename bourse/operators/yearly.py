@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.numeric import pct_change, round2
 from bourse.operators.joins import join_measured
+from bourse.session import reliable_checkpoint
 
 
 def year_of(date: Column) -> Column:
@@ -128,14 +129,18 @@ def trend_persistence(years: DataFrame) -> DataFrame:
     """How each fifth of the stocks, by their change of the year before, did in a year.
 
     ``years`` has the columns of ``annual_trend``. Fifth 1 holds the weakest
-    stocks of the year before and ties share a fifth.
+    stocks of the year before and ties share a fifth. Stocks with equal changes
+    are counted first, so only the different changes of a year are put in order.
     """
     changes = years.where("pct_change is not null").select("ticker", "name", "year", "pct_change")
     earlier = changes.select("ticker", "name", (F.col("year") + 1).alias("year"), F.col("pct_change").alias("before"))
+    pairs = reliable_checkpoint(changes.join(earlier, ["ticker", "name", "year"]))
     in_year = Window.partitionBy("year")
-    rank, stocks = F.rank().over(in_year.orderBy("before")), F.count(F.lit(1)).over(in_year)
-    fifths = changes.join(earlier, ["ticker", "name", "year"]).withColumn("fifth", (1 + F.floor(5 * (rank - 1) / stocks)).cast("int"))
-    return fifths.groupBy("year", "fifth").agg(
+    smaller = in_year.orderBy("before").rowsBetween(Window.unboundedPreceding, -1)
+    below, stocks = F.coalesce(F.sum("ties").over(smaller), F.lit(0)), F.sum("ties").over(in_year)
+    values = pairs.groupBy("year", "before").agg(F.count(F.lit(1)).alias("ties"))
+    fifth_of = values.select("year", "before", (1 + F.floor(5 * below / stocks)).cast("int").alias("fifth"))
+    return join_measured(pairs, fifth_of, ["year", "before"]).groupBy("year", "fifth").agg(
         F.count(F.lit(1)).alias("stocks"),
         F.median("pct_change").alias("median_change"),
         F.count_if(F.col("pct_change") > 0).alias("risers"),
