@@ -7,7 +7,8 @@ only suffixes that can have an equal start elsewhere are sorted:
    smallest hash. Equal strings have equal anchors at the same place, and about
    40 neighbouring strings share one, so anchors are few.
 2. Only the strings around anchors that occur more than once are cut out, and
-   meet by anchor.
+   meet by anchor. Of pieces that repeat whole within a task only the earliest is
+   sent, so that a passage of a third of all documents doesn't fill one task.
 3. There the strings are ordered by deep-shallow sorting. A multikey quicksort
    takes them apart to a shallow depth, eight bytes at a time. Groups that still
    agree have long common prefixes; a blind trie, which branches only where two
@@ -21,15 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.features import blocks, hash_powers, mix
+from bourse.llm.remembered import Remembered
 
 LENGTH = 100
 ANCHOR = 24
 SHALLOW_DEPTH = 24
 SORTED_BYTES = 1 << 23
+REMEMBERED_BYTES = 1 << 25
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -154,21 +158,33 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each repeated anchor; the third column lists the repeated anchors of a document."""
+    """The text around each repeated anchor; the third column lists the repeated anchors of a document.
+
+    A piece of which this task has sent an equal, earlier one is null: all its
+    bytes are known to repeat. Its row has the id in place of the anchor, as it
+    needn't meet the others.
+    """
+    place = (0, 0)
+    sent = Remembered(lambda piece: place, REMEMBERED_BYTES)
     for batch in batches:
         ids, texts, lists = batch.column(0).to_numpy(), _texts(batch.column(1)), batch.column(2)
         for a, b in blocks(texts):
             owner, starts, counts, hashes = anchored_runs(texts[a:b])
             repeated = np.flatnonzero(np.isin(hashes.view(np.int64), lists[a:b].flatten().to_numpy()))
-            owner, starts, counts, hashes = owner[repeated], starts[repeated], counts[repeated], hashes[repeated]
-            cut = [texts[a + o][s : s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), starts.tolist(), counts.tolist())]
-            yield pa.record_batch(
-                [hashes.view(np.int64), ids[a:b][owner], starts, pa.array(cut, pa.binary())], ["anchor", "id", "start", "piece"]
-            )
+            owner, starts, counts, anchors = owner[repeated], starts[repeated], counts[repeated], hashes[repeated].view(np.int64)
+            docs, ends = ids[a:b][owner], starts + counts + LENGTH - 1
+            pieces: list[bytes | None] = []
+            for text, *place, end in zip(owner.tolist(), docs.tolist(), starts.tolist(), ends.tolist()):
+                place = tuple(place)
+                piece = texts[a + text][place[1] : end]
+                pieces.append(None if sent[piece] < place else piece)
+            pieces = pa.array(pieces, pa.binary())
+            anchors = np.where(pieces.is_null().to_numpy(zero_copy_only=False), docs, anchors)
+            yield pa.record_batch([anchors, docs, starts, ends, pieces], ["anchor", "id", "start", "end", "piece"])
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the pieces of each anchor; they arrive next to each other."""
+    """Compare the pieces of each anchor; they arrive next to each other. Null pieces are known to repeat."""
     waiting: list[tuple[int, int, bytes]] = []
     size, last = 0, None
 
@@ -177,7 +193,9 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([found[:, 0].copy(), found[:, 1].copy(), found[:, 2].copy()], ["id", "start", "end"])
 
     for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns]
+        known = batch.column("piece").is_null()
+        yield batch.filter(known).select(["id", "start", "end"])
+        columns = [c.to_pylist() for c in batch.filter(pc.invert(known)).select(["anchor", "id", "start", "piece"]).columns]
         for anchor, doc, start, piece in zip(*columns):
             if size > SORTED_BYTES and anchor != last:
                 yield result()
@@ -222,9 +240,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     anchors = source.mapInArrow(_anchors, "anchor long, id long")
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     of_document = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = source.join(of_document, "id").select("id", "text", "anchors").mapInArrow(
-        _pieces, "anchor long, id long, start long, piece binary"
-    )
+    # In order of ids, so that a task that runs again sends the same pieces.
+    to_cut = source.join(of_document, "id").select("id", "text", "anchors").sortWithinPartitions("id")
+    pieces = to_cut.mapInArrow(_pieces, "anchor long, id long, start long, end long, piece binary")
     together = pieces.repartition("anchor").sortWithinPartitions("anchor")
     spans = together.mapInArrow(_removed, "id long, start long, end long")
     by_document = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

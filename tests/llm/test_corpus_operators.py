@@ -9,8 +9,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from bourse.llm import repeated_passages
 from bourse.llm.decontamination import benchmark_passages
 from bourse.llm.exact_dedup import exact_duplicates
 from bourse.llm.language_id import fit_language_filters, predict_language
@@ -156,9 +158,8 @@ def test_token_files_round_trip(spark, odd_texts, vocabulary, scratch_dir, end_i
         start += len(ids)
 
 
-def test_repeated_passages(spark, odd_texts):
-    texts = [*odd_texts, prose(9, 30) * 3, "x" * 250, "é" * 120]
-    found = rows_by_id(remove_repeated_passages(documents(spark, texts)))
+def check_removed_passages(found, texts):
+    """Compare with a search that remembers all strings of 100 bytes."""
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -172,6 +173,11 @@ def test_repeated_passages(spark, odd_texts):
         assert tuple(found[i])[1:] == (len(data), sum(removed), spans, kept)
 
 
+def test_repeated_passages(spark, odd_texts):
+    texts = [*odd_texts, prose(9, 30) * 3, "x" * 250, "é" * 120]
+    check_removed_passages(rows_by_id(remove_repeated_passages(documents(spark, texts))), texts)
+
+
 def test_toxicity_of_disguised_words(spark):
     # Made-up labels: "zorg" stands for an insult.
     texts = [prose(i, 40) + (" zorg" if i % 4 == 0 else "") for i in range(200)]
@@ -403,3 +409,16 @@ def test_benchmark_passages_match_brute_force(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_passages(documents(spark, texts), benchmark).collect()}
     assert found == pytest.approx(expected) and len(expected) > 50
+
+
+def test_passage_that_repeats_in_every_document(spark):
+    """Only the earliest of its equal pieces is sent to be compared."""
+    passage = prose(3, 120)
+    texts = [f"{prose(100 + i, 30)} {passage} {prose(500 + i, 30)}" for i in range(60)]
+    check_removed_passages(rows_by_id(remove_repeated_passages(documents(spark, texts))), texts)
+
+    anchors = [np.unique(repeated_passages.anchored_runs([t.encode()])[3].view(np.int64)) for t in texts]
+    rows = pa.record_batch([pa.array(range(60)), pa.array(texts), pa.array(anchors)], ["id", "text", "anchors"])
+    pieces = pa.Table.from_batches(repeated_passages._pieces(iter([rows]))).to_pandas()
+    repeated = pieces[pieces["piece"].isna()]
+    assert len(repeated) >= 59 * 5 and (repeated["anchor"] == repeated["id"]).all() and repeated["id"].min() == 1
