@@ -4,10 +4,15 @@
    Documents with equal sets form one *text*; only texts are compared.
 2. Texts that share a band hash meet in a bucket. Buckets that hold the same
    texts as an earlier one are dropped.
-3. A bucket is cut into blocks of texts, and one task compares two blocks on
-   their full shingle sets. It returns sums for each text, never a row per pair,
-   so a bucket of any size is spread over many tasks.
-4. Links between texts are joined up to groups by label propagation.
+3. Large buckets mostly hold copies of one original with small changes. The
+   shingles that most of them have make up a *centre*. The Jaccard distance obeys
+   the triangle inequality, so texts within half the permitted distance of a
+   centre are all linked to each other. They form a *cluster* and needn't be
+   compared among themselves; work grows with their number, not its square.
+4. All other pairs are compared: a bucket is cut into blocks of texts, and one
+   task compares two blocks on their full shingle sets. It returns sums for each
+   text, never a row per pair, so a bucket of any size is spread over many tasks.
+5. Links between texts are joined up to groups by label propagation.
 """
 
 from __future__ import annotations
@@ -22,15 +27,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.features import SHINGLE_WORDS, blocks, mix, shingle_hashes
+from bourse.operators.joins import join_measured
 from bourse.session import reliable_checkpoint
 
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 128
 BLOCK_TEXTS = 128
+CENTRE_TEXTS = 16  # about so many texts of a bucket decide on its centre
+PART_TEXTS = 1024  # about so many are compared with it in one task
 DENSE_CELLS = 1 << 22
 
 
+SETS = "text_id long, copies long, places array<struct<bucket: long, size: long>>, shingles binary"
+
+
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """(bands, rows): the most rows per band for which pairs at ``similarity`` meet with probability ``recall``."""
     for rows in range(max_hashes, 0, -1):
@@ -142,9 +153,78 @@ def _met_before(left: pd.Series, right: pd.Series, bucket: int) -> np.ndarray:
     return met
 
 
+def _near_centre(similarity: float):
+    """The texts of a part of a bucket that are near the centre of the rows marked ``decides``, and the centre's hash."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        deciding = [np.frombuffer(x, np.uint64) for x in rows["shingles"][rows["decides"]]]
+        values, counts = np.unique(np.concatenate(deciding or [np.zeros(0, np.uint64)]), return_counts=True)
+        centre = values[2 * counts > len(deciding)]
+        rows = rows[rows["at_home"]]
+        sizes = rows["shingles"].map(len).to_numpy(np.int64) // 8
+        common = np.array([np.isin(np.frombuffer(x, np.uint64), centre).sum() for x in rows["shingles"]], np.int64)
+        near = common >= (1 + similarity) / 2 * (sizes + len(centre) - common)
+        found = rows.loc[near, ["text_id", "copies"]]
+        return found.assign(centre=xxhash.xxh3_128_digest(centre))
+
+    return run
+
+
+def _clusters(places: DataFrame, source: DataFrame, similarity: float) -> DataFrame:
+    """(text_id, copies, cluster, cluster_copies): texts of large buckets that are all linked to each other.
+
+    ``cluster`` is the smallest text of the cluster. A text is compared with the
+    centre of its largest bucket only; equal centres make one cluster.
+    """
+    large = F.filter("places", lambda p: p["size"] > BLOCK_TEXTS)
+    crowded = places.select("text_id", "copies", large.alias("places")).where(F.size("places") > 0)
+    texts = join_measured(source, crowded, "text_id").select("text_id", "copies", "places", "text")
+    sets = texts.mapInArrow(_shingle_sets, SETS)
+    home = F.array_max(F.transform("places", lambda p: F.struct(p["size"], p["bucket"])))["bucket"]
+    in_bucket = sets.select("text_id", "copies", "shingles", home.alias("home"), F.explode("places").alias("place"))
+    size, bucket = F.col("place.size"), F.col("place.bucket")
+    parts = F.ceil(size / PART_TEXTS)
+    own_part = F.pmod(F.xxhash64("text_id"), parts)
+    chosen = in_bucket.withColumn("decides", F.pmod(F.xxhash64("text_id", bucket), F.ceil(size / CENTRE_TEXTS)) == 0)
+    in_part = chosen.where(F.col("decides") | (F.col("home") == bucket)).withColumn(
+        "part", F.explode(F.when(F.col("decides"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own_part)))
+    )
+    in_part = in_part.withColumn("at_home", (F.col("home") == bucket) & (F.col("part") == own_part))
+    near = in_part.groupBy(bucket.alias("bucket"), "part").applyInPandas(
+        _near_centre(similarity), "text_id long, copies long, centre binary"
+    )
+    near = reliable_checkpoint(near)
+    clusters = near.groupBy("centre").agg(F.min("text_id").alias("cluster"), F.sum("copies").alias("cluster_copies"))
+    return join_measured(near, clusters, "centre").drop("centre")
+
+
+def _places_by_cluster(places: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``places`` with each text's cluster, its own id if it has none, and what is known of the buckets' largest clusters.
+
+    ``inside`` is the number of a bucket's texts in its largest cluster, and
+    ``member`` tells whether the text is one of them.
+    """
+    placed = join_measured(places, clusters.select("text_id", "cluster"), "text_id", "left")
+    placed = placed.select("text_id", "copies", "cluster", F.explode("places").alias("place"))
+    placed = placed.select("text_id", "copies", "cluster", "place.*")
+    sizes = placed.where(F.col("cluster").isNotNull() & (F.col("size") > BLOCK_TEXTS)).groupBy("bucket", "cluster").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "cluster")).alias("largest"))
+    placed = join_measured(placed, largest, "bucket", "left")
+    place = F.struct(
+        "bucket",
+        "size",
+        F.coalesce("largest.count", F.lit(0)).alias("inside"),
+        F.coalesce(F.col("cluster") == F.col("largest.cluster"), F.lit(False)).alias("member"),
+    )
+    return placed.groupBy("text_id", "copies", F.coalesce("cluster", "text_id").alias("cluster")).agg(
+        F.collect_list(place).alias("places")
+    )
+
+
 def _compare_blocks(similarity: float):
     """Compare two blocks of a bucket, or one with itself if both numbers are equal.
 
+    Pairs of one cluster are known to be linked and don't count here.
     Returns for each text with a link here the number of documents it is linked
     to, and the smallest text it is joined to by links of these blocks.
     """
@@ -153,7 +233,7 @@ def _compare_blocks(similarity: float):
         bucket, low, high = key
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        texts, copies = rows["text_id"].to_numpy(), rows["copies"].to_numpy()
+        texts, copies, clusters = (rows[c].to_numpy() for c in ("text_id", "copies", "cluster"))
         left, right = (np.flatnonzero(rows["block"] == x) for x in (low, high))
         if len(left) == 0 or len(right) == 0 or len(rows) == 1:
             return pd.DataFrame({"text_id": [], "links": [], "linked_to": []}, dtype="int64")
@@ -161,8 +241,7 @@ def _compare_blocks(similarity: float):
         union = sizes[left][:, None] + sizes[right][None, :] - common
         linked = common >= similarity * union - 1e-9
         linked &= ~_met_before(rows["buckets"].iloc[left], rows["buckets"].iloc[right], bucket)
-        if low == high:
-            np.fill_diagonal(linked, False)
+        linked &= clusters[left][:, None] != clusters[right][None, :]
         links = np.zeros(len(rows), np.int64)
         links[left] += linked @ copies[right]
         if low != high:
@@ -240,32 +319,44 @@ def similar_documents(
     )
     texts = texts.select("text_key", "copies", F.col("first.id").alias("text_id"), F.col("first.bands").alias("bands"))
 
-    in_band = texts.select("text_id", F.explode("bands").alias("bucket"))
+    in_band = texts.select("text_id", "copies", F.explode("bands").alias("bucket"))
     buckets = in_band.groupBy("bucket").agg(
         F.count("text_id").alias("size"),
         F.bit_xor(F.xxhash64("text_id")).alias("members"),
         F.bit_xor(F.xxhash64(F.lit("again"), "text_id")).alias("members_again"),
     )
     different = buckets.where("size > 1").groupBy("size", "members", "members_again").agg(F.min("bucket").alias("bucket"))
-    places = in_band.join(different.select("bucket", "size"), "bucket").groupBy("text_id").agg(
+    places = in_band.join(different.select("bucket", "size"), "bucket").groupBy("text_id", "copies").agg(
         F.collect_list(F.struct("bucket", "size")).alias("places")
     )
-    to_compare = places.join(texts.select("text_id", "copies"), "text_id").join(
-        source.withColumnRenamed("id", "text_id"), "text_id"
-    )
-    sets = to_compare.select("text_id", "copies", "places", "text").mapInArrow(
-        _shingle_sets, "text_id long, copies long, places array<struct<bucket: long, size: long>>, shingles binary"
+    places, by_text = reliable_checkpoint(places), source.withColumnRenamed("id", "text_id")
+    clusters = reliable_checkpoint(_clusters(places, by_text, similarity))
+
+    to_compare = _places_by_cluster(places, clusters).join(by_text, "text_id")
+    sets = to_compare.select("text_id", "copies", "cluster", "places", "text").mapInArrow(
+        _shingle_sets,
+        "text_id long, copies long, cluster long, "
+        "places array<struct<bucket: long, size: long, inside: long, member: boolean>>, shingles binary",
     )
     in_bucket = sets.select(
-        "text_id", "copies", "shingles", F.col("places.bucket").alias("buckets"), F.explode("places").alias("place")
+        "text_id", "copies", "cluster", "shingles", F.col("places.bucket").alias("buckets"), F.explode("places").alias("place")
+    )
+    # The blocks of the largest cluster come after the others and aren't compared with each other.
+    member, of_texts = F.col("place.member"), F.xxhash64("text_id")
+    outer = F.ceil((F.col("place.size") - F.col("place.inside")) / BLOCK_TEXTS)
+    inner = F.ceil(F.col("place.inside") / BLOCK_TEXTS)
+    block = F.when(member, outer + F.pmod(of_texts, F.greatest(inner, F.lit(1)))).otherwise(
+        F.pmod(of_texts, F.greatest(outer, F.lit(1)))
+    )
+    others = F.when(member, outer).otherwise(outer + inner)
+    with_other = in_bucket.withColumn("block", block).where(others > 0).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(others, F.lit(1)) - 1))
     )
-    blocks_of = F.ceil(F.col("place.size") / BLOCK_TEXTS)
-    in_block = in_bucket.withColumn("block", F.pmod(F.xxhash64("text_id"), blocks_of))
-    with_other = in_block.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks_of - 1)))
     compared = with_other.groupBy(
         F.col("place.bucket").alias("bucket"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     ).applyInPandas(_compare_blocks(similarity), "text_id long, links long, linked_to long")
-    compared = reliable_checkpoint(compared)
+    in_cluster = clusters.select("text_id", (F.col("cluster_copies") - F.col("copies")).alias("links"), "cluster")
+    compared = reliable_checkpoint(compared.union(in_cluster))
 
     links = compared.groupBy("text_id").agg(F.sum("links").alias("links"))
     groups = connected_groups(compared.select(F.col("text_id").alias("node"), F.col("linked_to").alias("other")))

@@ -90,6 +90,24 @@ def test_large_group_is_compared_in_blocks(spark):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, len(texts) - 1)}
 
 
+def test_large_groups_match_brute_force(spark):
+    """Copies with one to many changed words: some pairs are near enough to be linked and some aren't."""
+    dice, texts = random.Random(8), []
+    for group, length in enumerate((150, 260)):
+        words = [f"{w}{i}" for i, w in enumerate(prose(group, length).split())]
+        for i in range(260):
+            changed = set(dice.sample(range(length), dice.choice([1, 1, 1, 2, 5])))
+            texts.append(" ".join(f"odd{i}x{k}" if k in changed else w for k, w in enumerate(words)))
+    texts += texts[:3]
+    found = rows_by_id(similar_documents(documents(spark, texts), recall=0.999999, similarity=0.8))
+    words = [t.split() for t in texts]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in words]
+    links = [[j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    missed = sum(map(len, links)) - sum(r["n_links"] for r in found.values())
+    assert all(found[i]["n_links"] <= len(x) for i, x in enumerate(links)) and missed <= 0.001 * sum(map(len, links))
+    assert {found[i]["class_id"] for i in range(260) if links[i]} == {0}
+
+
 def test_band_choice_and_groups(spark):
     bands, rows = choose_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99
