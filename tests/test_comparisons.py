@@ -133,3 +133,22 @@ def test_company_names_match_brute_force(spark, small_dir):
                 expected[a, b] = min(expected.get((a, b), (edits, name_a, name_b)), (edits, name_a, name_b), key=lambda p: (p[0], p[1].encode(), p[2].encode()))
     found = companies.probable_same_company(spark.createDataFrame(rows, "ticker string, name string")).collect()
     assert {(r[0], r[1]): (r[4], r[2], r[3]) for r in found} == expected and len(expected) > 50
+
+
+def test_long_repetitive_company_names_match_brute_force_without_broadcasts(spark):
+    """Names that share most of their pieces, which are far larger than the table of names."""
+    random, names = np.random.default_rng(7), []
+    for i in range(60):  # made-up names with made-up typing errors
+        name = list(("GLOBAL TRUST " * 12 + "HOLDINGS OF ÅRHUS ")[: (9, 10, 19, 20, 95, 170)[i % 6]])
+        for at in random.integers(len(name), size=random.integers(0, len(name) // 8 + 2)):
+            name[at : at + random.integers(0, 2)] = random.choice(list("GLX "), random.integers(0, 2)).tolist()
+        names.append("".join(name))
+    rows = [(f"T{i:02}", name) for i, name in enumerate(names)]
+    expected = set()
+    for (a, one), (b, two) in itertools.combinations(rows, 2):
+        edits = edits_between(one, two)
+        if edits * 10 <= max(len(one), len(two)):
+            expected.add((a, b, one, two, edits))
+    found = companies.probable_same_company(spark.createDataFrame(rows, "ticker string, name string"))
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) > 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
