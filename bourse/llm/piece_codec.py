@@ -16,6 +16,7 @@ remembers the chunks it has met.
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 from array import array
@@ -200,17 +201,25 @@ def _in_slices(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.
     return pa.concat_arrays([convert(column.slice(a, SLICE_ROWS)) for a in starts])
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", keep_model: bool = True
+) -> DataFrame:
     """``docs`` with a column of the ids of each whole text; a null or empty text has none.
 
-    ``model_file`` is a path that every machine can open.
+    ``model_file`` is a path that every machine can open. Python workers outlive
+    their tasks. With ``keep_model`` they keep the model and the chunks they have
+    met for the next task, which saves time; without it, other steps of the same
+    session get that memory back.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(os.fspath(model_file))
+        codec = _codec(os.fspath(model_file)) if keep_model else PieceCodec(os.fspath(model_file))
         for texts in batches:
             yield _in_slices(texts, lambda part: _list_array([codec.encode(t or "") for t in part.to_pylist()]))
             pa.default_memory_pool().release_unused()
+        if not keep_model:
+            del codec
+            gc.collect()  # the encoder refers to itself
 
     return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(text_col))
 

@@ -73,7 +73,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), vocabulary_file("piece_bpe_32k.model"))
+    encoded = encode_pieces(docs.select("doc_id", "text"), vocabulary_file("piece_bpe_32k.model"), keep_model=False)
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"))
 
 

@@ -1,8 +1,13 @@
 """The stages from raw documents to token ids, on small made-up documents."""
 
+import gc
 import itertools
+import os
+import shutil
+from collections import Counter
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -33,3 +38,24 @@ def test_rows_are_told_apart_without_unique_ids(spark, scratch_dir):
         assert sorted((r for r in found if "leak" not in r[1]), key=str) == once
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir).select("doc_id", "text").collect()
     assert sorted(map(tuple, clean), key=str) == sorted((r for r in rows if "leak" not in r[1]), key=str)
+
+
+def encoders_by_worker(spark):
+    """How many piece encoders each Python worker holds."""
+
+    def count(batches):
+        for _ in batches:
+            held = sum(type(x).__name__ == "PieceEncoder" for x in gc.get_objects())
+            yield pa.record_batch([pa.array([os.getpid()]), pa.array([held])], ["worker", "held"])
+
+    counted = spark.range(0, 32, 1, 16).mapInArrow(count, "worker long, held long").collect()
+    return Counter({r["worker"]: r["held"] for r in counted})
+
+
+def test_workers_release_the_piece_model(spark, scratch_dir, monkeypatch):
+    model_file = shutil.copy(corpus_pipeline.vocabulary_file("piece_bpe_32k.model"), f"{scratch_dir}/pieces.model")
+    monkeypatch.setattr(corpus_pipeline, "vocabulary_file", lambda name: model_file)
+    docs = spark.createDataFrame([(i, f"the river and the stone {i}", "en") for i in range(40)], SCHEMA).repartition(8)
+    before = encoders_by_worker(spark)
+    assert all(r["n_pieces"] > 4 for r in corpus_pipeline.encode_documents(spark, docs, "").collect())
+    assert not encoders_by_worker(spark) - before
